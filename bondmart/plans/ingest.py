@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmart.operators import listing, responses
+from bondmart.operators.quality import as_date
 from bondmart.schema import RAW_COLUMNS
 from bondmart.sinks import raw_layer
+from bondmart.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -86,46 +88,72 @@ def rejects(chosen: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestResult:
-    day: object
+    days: list
     rows: int
-    empty: bool
+    empty_days: list
 
+    @property
+    def empty(self) -> bool:
+        return self.rows == 0
 
-def ingest_rows(pages: DataFrame, hist: DataFrame, n: int | None, board: str) -> DataFrame:
-    """Raw rows that the chosen attempts of the selected ids decode to (no day filter)."""
-    selected = selected_ids(pages, n)
-    chosen = chosen_responses(hist.where(F.col("boardid") == F.lit(board)), selected)
-    return responses.history_decode(chosen).select(*RAW_COLUMNS)
 
-
-def daily_ingest(
+def ingest_days(
     pages: DataFrame,
     hist: DataFrame,
-    day,
+    days: list,
     raw_path: str,
     rejects_path: str | None = None,
     n: int | None = listing.DEFAULT_LIMIT,
     board: str = listing.DEFAULT_BOARD,
 ) -> IngestResult:
-    """Ingest one day and land it as the raw partition of ``day``.
+    """Ingest the given days in one job and land each as its raw partition.
 
-    Fails when the day has no successful list page. A day that decodes to
-    no rows is reported empty and nothing is written.
+    Per day: the first ``n`` valid listed ids (all when ``n`` is None), the
+    last attempt of each, decoded and landed; each day's rejects replace
+    that day's partition of ``rejects_path``. Fails when a day has no successful list page. Days
+    that decode to no rows are reported empty and their partitions are not
+    touched.
     """
-    d = F.lit(day).cast("date")
-    day_pages = pages.where(F.col("load_date") == d)
-    day_hist = hist.where(F.col("load_date") == d)
-    if listing.securities_scan(day_pages).limit(1).count() == 0:
-        raise RuntimeError(f"no successful security list for {day}")
+    wanted = sorted({as_date(d) for d in days})
+    in_days = F.col("load_date").isin(wanted)
+    day_pages = pages.where(in_days)
+    day_hist = hist.where(in_days)
+    listed = {r[0] for r in listing.securities_scan(day_pages).select("load_date").distinct().collect()}
+    unlisted = [d for d in wanted if d not in listed]
+    if unlisted:
+        raise RuntimeError(f"no successful security list for {unlisted}")
     selected = selected_ids(day_pages, n)
     chosen = chosen_responses(day_hist.where(F.col("boardid") == F.lit(board)), selected)
     if rejects_path:
-        rejects(chosen).write.mode("append").partitionBy("load_date").parquet(rejects_path)
+        (
+            rejects(chosen)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_date")
+            .parquet(rejects_path)
+        )
     rows = responses.history_decode(chosen).select(*RAW_COLUMNS)
     written = raw_layer.write_raw(rows, raw_path)
-    stats = fetch_stats(day_pages, day_hist, n).collect()
-    for s in stats:
+    for s in fetch_stats(day_pages, day_hist, n).collect():
         log.info("fetch stats %s", s.asDict())
-    if written == 0:
-        log.warning("no history rows for %s; nothing landed", day)
-    return IngestResult(day=day, rows=written, empty=written == 0)
+    landed = set()
+    if written:
+        raw = read_parquet(pages.sparkSession, raw_path, "raw_history").where(in_days)
+        landed = {r[0] for r in raw.select("load_date").distinct().collect()}
+    empty = [d for d in wanted if d not in landed]
+    for d in empty:
+        log.warning("no history rows for %s; nothing landed", d)
+    return IngestResult(days=wanted, rows=written, empty_days=empty)
+
+
+def daily_ingest(
+    pages: DataFrame,
+    hist: DataFrame,
+    day,
+    raw_path: str,
+    rejects_path: str | None = None,
+    n: int | None = listing.DEFAULT_LIMIT,
+    board: str = listing.DEFAULT_BOARD,
+) -> IngestResult:
+    """Ingest one day and land it as the raw partition of ``day``."""
+    return ingest_days(pages, hist, [day], raw_path, rejects_path, n, board)

@@ -27,33 +27,32 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Locations of the tables one pipeline maintains, under a shared root folder."""
+    """Locations of the tables one pipeline reads and maintains.
 
-    root: str
-
-    @property
-    def raw(self) -> str:
-        return f"{self.root}/raw_history"
-
-    @property
-    def ods(self) -> str:
-        return f"{self.root}/ods_bond"
-
-    @property
-    def dim(self) -> str:
-        return f"{self.root}/dim_bond"
-
-    @property
-    def fact(self) -> str:
-        return f"{self.root}/fct_bond_day"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
+    ``under(root)`` lays them out in one shared folder; any path can be
+    pointed elsewhere, e.g. to read an existing raw layer in place.
+    """
 
-    @property
-    def checkpoints(self) -> str:
-        return f"{self.root}/_checkpoints"
+    raw: str
+    ods: str
+    dim: str
+    fact: str
+    rejects: str
+    checkpoints: str
+
+    @classmethod
+    def under(cls, root: str, **paths: str) -> "Warehouse":
+        root = root.rstrip("/")
+        layout = {
+            "raw": f"{root}/raw_history",
+            "ods": f"{root}/ods_bond",
+            "dim": f"{root}/dim_bond",
+            "fact": f"{root}/fct_bond_day",
+            "rejects": f"{root}/rejects",
+            "checkpoints": f"{root}/_checkpoints",
+        }
+        layout.update(paths)
+        return cls(**layout)
 
 
 @dataclass
@@ -71,7 +70,7 @@ def _dates(df: DataFrame, column: str) -> list[dt.date]:
 
 
 def _days_frame(spark: SparkSession, days) -> DataFrame:
-    return spark.createDataFrame([(d,) for d in days], "tradedate date")
+    return spark.createDataFrame([(quality.as_date(d),) for d in days], "tradedate date")
 
 
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -93,38 +92,53 @@ def ods_load(spark: SparkSession, wh: Warehouse, day) -> LoadReport:
     return LoadReport(rows=written)
 
 
-def replace_load_days(spark: SparkSession, wh: Warehouse, start, end) -> LoadReport:
-    """Replace the operational rows of every landing day in [start, end] that has raw rows.
+def replace_days(spark: SparkSession, wh: Warehouse, days) -> LoadReport:
+    """Replace the operational rows of every given landing day that has raw rows.
 
-    Days without raw rows are reported and left unchanged. Returns the
-    trading days of the removed and the added rows in ``fact_days``.
+    Days without raw rows are reported and left unchanged. All loadable days
+    are conformed and written in one job. ``fact_days`` lists the trading
+    days of the removed and the added rows: the fact days this load touches.
     """
-    raw = read_raw(spark, wh)
-    gate = quality.raw_count_gate(raw, start, end).collect()
-    loadable = [r["load_date"] for r in gate if r["loadable"]]
-    empty = [r["load_date"] for r in gate if not r["loadable"]]
+    wanted = sorted({quality.as_date(d) for d in days})
+    if not wanted:
+        return LoadReport()
+    raw = read_raw(spark, wh).where(F.col("load_date").isin(wanted))
+    loadable = _dates(raw, "load_date")
+    empty = [d for d in wanted if d not in set(loadable)]
     for d in empty:
         log.info("no raw rows for %s; nothing loaded", d)
     if not loadable:
         return LoadReport(empty_days=empty)
-    load_days = spark.createDataFrame([(d,) for d in loadable], "trade_session_date date")
+    in_load = F.col("trade_session_date").isin(loadable)
     removed_days = []
     if exists(spark, wh.ods):
-        current = ods.read_ods(spark, wh.ods)
-        removed_days = _dates(
-            current.join(load_days, "trade_session_date", "left_semi"), "tradedate"
-        )
-    rows = conform.ods_conform(
-        raw.where(F.col("load_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    )
-    written = ods.replace_days(rows, wh.ods)
-    added = ods.read_ods(spark, wh.ods).join(load_days, "trade_session_date", "left_semi")
-    added_days = _dates(added, "tradedate")
+        removed_days = _dates(ods.read_ods(spark, wh.ods).where(in_load), "tradedate")
+    written = ods.replace_days(conform.ods_conform(raw), wh.ods)
+    added_days = _dates(ods.read_ods(spark, wh.ods).where(in_load), "tradedate")
     return LoadReport(
         rows=written, empty_days=empty, fact_days=sorted(set(removed_days) | set(added_days))
     )
 
 
+def replace_load_days(spark: SparkSession, wh: Warehouse, start, end) -> LoadReport:
+    """``replace_days`` for every calendar day of [start, end]."""
+    return replace_days(spark, wh, calendar(start, end))
+
+
+def calendar(start, end) -> list[dt.date]:
+    lo, hi = quality.as_date(start), quality.as_date(end)
+    if lo > hi:
+        raise ValueError(f"empty date range: {lo} > {hi}")
+    return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+
+
+def refresh_marts(spark: SparkSession, wh: Warehouse, report: LoadReport) -> LoadReport:
+    """Upsert the dimension and reload the fact days a load touched."""
+    upsert_dimension(spark, wh)
+    report.cleared_fact_days = reload_fact_days(spark, wh, report.fact_days)
+    return report
+
+
 def upsert_dimension(spark: SparkSession, wh: Warehouse) -> str:
     """Replace every dimension row of an id found in the operational table; keep the rest."""
     current = dimension.read_current(spark, wh.dim)
@@ -141,11 +155,7 @@ def reload_fact_days(spark: SparkSession, wh: Warehouse, days) -> list:
 
 def reload_fact_range(spark: SparkSession, wh: Warehouse, start, end) -> list:
     """Recompute every trading day in [start, end], clearing days without operational rows."""
-    lo, hi = quality.as_date(start), quality.as_date(end)
-    if lo > hi:
-        raise ValueError(f"empty date range: {lo} > {hi}")
-    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    return reload_fact_days(spark, wh, days)
+    return reload_fact_days(spark, wh, calendar(start, end))
 
 
 def ods_replace_day(spark: SparkSession, wh: Warehouse, day) -> LoadReport:
@@ -160,15 +170,10 @@ def backfill(spark: SparkSession, wh: Warehouse, start, end) -> LoadReport:
     conformed and overwritten in a single write, the dimension is upserted
     once, and every trading day of an added or removed row is reloaded.
     """
-    lo, hi = quality.as_date(start), quality.as_date(end)
-    if lo > hi:
-        raise ValueError(f"empty date range: {lo} > {hi}")
-    report = replace_load_days(spark, wh, lo, hi)
+    report = replace_load_days(spark, wh, start, end)
     if report.rows == 0 and not report.fact_days:
         return report
-    upsert_dimension(spark, wh)
-    report.cleared_fact_days = reload_fact_days(spark, wh, report.fact_days)
-    return report
+    return refresh_marts(spark, wh, report)
 
 
 def daily_load(
@@ -184,12 +189,9 @@ def daily_load(
     landed = ingest.daily_ingest(pages, hist, day, wh.raw, wh.rejects, n, board)
     if landed.empty:
         return LoadReport(empty_days=[quality.as_date(day)])
-    report = replace_load_days(spark, wh, day, day)
-    upsert_dimension(spark, wh)
-    days = sorted(set(report.fact_days) | {quality.as_date(day)})
-    report.fact_days = days
-    report.cleared_fact_days = reload_fact_days(spark, wh, days)
-    return report
+    report = replace_days(spark, wh, [day])
+    report.fact_days = sorted(set(report.fact_days) | {quality.as_date(day)})
+    return refresh_marts(spark, wh, report)
 
 
 def resolve_run_date(runs: DataFrame, run_id: int) -> dt.date:
