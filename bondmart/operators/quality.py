@@ -1,7 +1,7 @@
 """Data-quality and audit reports over the raw layer, the operational table and the marts.
 
 Counting exact repeats is the one expensive question here: collapsing whole
-rows would shuffle every column of every row. ``count_distinct_rows`` first
+rows would shuffle every column of every row. ``row_profile`` first
 shuffles only an 8-byte fingerprint per row; rows whose fingerprint is unique
 in their group are distinct without further work, and only the rows that
 share a fingerprint are compared column by column. The result is exact.
@@ -27,26 +27,42 @@ def comparable(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
-def count_distinct_rows(df: DataFrame, by: str, out: str = "distinct_rows") -> DataFrame:
-    """Exact number of distinct rows (all columns, nulls equal) per value of ``by``."""
+def row_profile(df: DataFrame, by: str, flags: dict[str, Column] | None = None) -> DataFrame:
+    """Per value of ``by``: rows, exact distinct rows (all columns, nulls equal), flag counts.
+
+    ``flags`` maps an output name to a boolean condition; its count is the
+    number of rows where the condition holds. Everything but the check of
+    shared fingerprints comes out of one aggregation over a single scan.
+    """
+    flags = flags or {}
     cols = [comparable(df, c) for c in df.columns if c != by]
-    rows = df.select(F.col(by), *cols)
-    keyed = rows.withColumn("_fp", F.xxhash64(*[c for c in rows.columns if c != by]))
-    per_fp = keyed.groupBy(by, "_fp").agg(F.count(F.lit(1)).alias("_n"))
-    unique = (
-        per_fp.where(F.col("_n") == 1).groupBy(by).agg(F.count(F.lit(1)).alias("_unique"))
+    names = [c for c in df.columns if c != by]
+    keyed = df.select(
+        F.col(by),
+        *cols,
+        *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in flags.items()],
+    ).withColumn("_fp", F.xxhash64(*names))
+    per_fp = keyed.groupBy(by, "_fp").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(name).alias(name) for name in flags]
+    )
+    per_key = per_fp.groupBy(by).agg(
+        F.sum("_n").alias("rows"),
+        F.count_if(F.col("_n") == 1).alias("_unique"),
+        *[F.sum(name).cast("bigint").alias(name) for name in flags],
     )
     shared_fp = per_fp.where(F.col("_n") > 1).select(by, "_fp")
     shared = (
         keyed.join(shared_fp, on=[by, "_fp"], how="left_semi")
-        .drop("_fp")
+        .select(by, *names)
         .distinct()
         .groupBy(by)
         .agg(F.count(F.lit(1)).alias("_shared"))
     )
-    return unique.join(shared, on=by, how="full_outer").select(
+    return per_key.join(shared, on=by, how="left").select(
         by,
-        (F.coalesce("_unique", F.lit(0)) + F.coalesce("_shared", F.lit(0))).alias(out),
+        "rows",
+        (F.col("_unique") + F.coalesce("_shared", F.lit(0))).cast("bigint").alias("distinct_rows"),
+        *flags,
     )
 
 
@@ -99,23 +115,17 @@ def late_row_days(raw: DataFrame) -> DataFrame:
 def raw_quality_by_day(raw: DataFrame) -> DataFrame:
     """Per landing day: rows, rows without a trading day, null and empty ids, late rows, repeats."""
     day_text = F.date_format("load_date", "yyyy-MM-dd")
-    counts = raw.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("TRADEDATE").isNull()).alias("no_tradedate"),
-        F.count_if(F.col("SECID").isNull()).alias("null_secid"),
-        F.count_if(F.col("SECID") == F.lit("")).alias("empty_secid"),
-        F.count_if(F.col("TRADEDATE").isNotNull() & (F.col("TRADEDATE") != day_text)).alias(
-            "late"
-        ),
-    )
-    distinct = count_distinct_rows(raw, "load_date")
-    return counts.join(distinct, on="load_date", how="inner").select(
+    flags = {
+        "no_tradedate": F.col("TRADEDATE").isNull(),
+        "null_secid": F.col("SECID").isNull(),
+        "empty_secid": F.col("SECID") == F.lit(""),
+        "late": F.col("TRADEDATE").isNotNull() & (F.col("TRADEDATE") != day_text),
+    }
+    profile = row_profile(raw, "load_date", flags)
+    return profile.select(
         "load_date",
         "rows",
-        "no_tradedate",
-        "null_secid",
-        "empty_secid",
-        "late",
+        *flags,
         (F.col("rows") - F.col("distinct_rows")).alias("repeats"),
     )
 
@@ -138,9 +148,7 @@ def load_audit(ods: DataFrame) -> DataFrame:
 
 def repeated_loads(ods: DataFrame) -> DataFrame:
     """Per load date: all rows, and rows left after collapsing exact repeats."""
-    rows = load_audit(ods)
-    distinct = count_distinct_rows(ods, "trade_session_date")
-    return rows.join(distinct, on="trade_session_date", how="inner").select(
+    return row_profile(ods, "trade_session_date").select(
         "trade_session_date", "rows", "distinct_rows"
     )
 

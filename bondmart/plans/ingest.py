@@ -18,7 +18,6 @@ from bondmart.operators import listing, responses
 from bondmart.operators.quality import as_date
 from bondmart.schema import RAW_COLUMNS
 from bondmart.sinks import raw_layer
-from bondmart.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -136,14 +135,10 @@ def ingest_days(
     written = raw_layer.write_raw(rows, raw_path)
     for s in fetch_stats(day_pages, day_hist, n).collect():
         log.info("fetch stats %s", s.asDict())
-    landed = set()
-    if written:
-        raw = read_parquet(pages.sparkSession, raw_path, "raw_history").where(in_days)
-        landed = {r[0] for r in raw.select("load_date").distinct().collect()}
-    empty = [d for d in wanted if d not in landed]
+    empty = [d for d in wanted if d not in set(written.days)]
     for d in empty:
         log.warning("no history rows for %s; nothing landed", d)
-    return IngestResult(days=wanted, rows=written, empty_days=empty)
+    return IngestResult(days=wanted, rows=written.rows, empty_days=empty)
 
 
 def daily_ingest(

@@ -85,7 +85,7 @@ def ods_load(spark: SparkSession, wh: Warehouse, day) -> LoadReport:
         log.warning("no raw rows for %s; operational table unchanged", day)
         return LoadReport(empty_days=[gate["load_date"]])
     rows = conform.ods_conform(raw_scan(spark, wh.raw, day))
-    written = ods.append(spark, rows, wh.ods)
+    written = ods.append(spark, rows, wh.ods).rows
     audit = quality.load_audit(marts.day_slice(ods.read_ods(spark, wh.ods), "trade_session_date", day))
     for r in audit.collect():
         log.info("operational rows for %s: %s", r["trade_session_date"], r["rows"])
@@ -102,21 +102,24 @@ def replace_days(spark: SparkSession, wh: Warehouse, days) -> LoadReport:
     wanted = sorted({quality.as_date(d) for d in days})
     if not wanted:
         return LoadReport()
+    before: dict = {}
+    if exists(spark, wh.ods):
+        current = ods.read_ods(spark, wh.ods).where(F.col("trade_session_date").isin(wanted))
+        per_day = current.groupBy("trade_session_date").agg(
+            F.collect_set("tradedate").alias("trade_days")
+        )
+        before = {r[0]: set(r[1]) for r in per_day.collect()}
     raw = read_raw(spark, wh).where(F.col("load_date").isin(wanted))
-    loadable = _dates(raw, "load_date")
-    empty = [d for d in wanted if d not in set(loadable)]
+    written = ods.replace_days(conform.ods_conform(raw), wh.ods)
+    loaded = set(written.days)
+    empty = [d for d in wanted if d not in loaded]
     for d in empty:
         log.info("no raw rows for %s; nothing loaded", d)
-    if not loadable:
-        return LoadReport(empty_days=empty)
-    in_load = F.col("trade_session_date").isin(loadable)
-    removed_days = []
-    if exists(spark, wh.ods):
-        removed_days = _dates(ods.read_ods(spark, wh.ods).where(in_load), "tradedate")
-    written = ods.replace_days(conform.ods_conform(raw), wh.ods)
-    added_days = _dates(ods.read_ods(spark, wh.ods).where(in_load), "tradedate")
+    removed = set().union(*[before.get(d, set()) for d in loaded]) if loaded else set()
     return LoadReport(
-        rows=written, empty_days=empty, fact_days=sorted(set(removed_days) | set(added_days))
+        rows=written.rows,
+        empty_days=empty,
+        fact_days=sorted(removed | set(written.trade_days)),
     )
 
 

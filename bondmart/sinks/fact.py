@@ -39,7 +39,7 @@ def reload_days(spark: SparkSession, ods: DataFrame, fact_path: str, days: DataF
     wanted = days.select(F.col("tradedate").cast("date").alias("tradedate")).distinct()
     rows = fct_bond_day(ods.join(wanted, on="tradedate", how="left_semi"))
     (
-        rows.repartition("tradedate")
+        rows.hint("rebalance", "tradedate")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tradedate")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bondmart.schema import ODS_COLUMNS
+from bondmart.sinks.observed import Written, observed
 from bondmart.sinks.storage import exists
 from bondmart.sources.tables import read_parquet
 
@@ -14,30 +14,29 @@ def read_ods(spark: SparkSession, ods_path: str) -> DataFrame:
     return read_parquet(spark, ods_path, "ods_bond")
 
 
-def _writer(rows: DataFrame, seen: Observation):
-    out = rows.select(*ODS_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
-    return out.repartition("trade_session_date").write.partitionBy("trade_session_date")
+def _writer(rows: DataFrame, label: str):
+    out, result = observed(rows.select(*ODS_COLUMNS), label, "trade_session_date", "tradedate")
+    return out.hint("rebalance", "trade_session_date").write.partitionBy("trade_session_date"), result
 
 
-def append(spark: SparkSession, rows: DataFrame, ods_path: str) -> int:
+def append(spark: SparkSession, rows: DataFrame, ods_path: str) -> Written:
     """Append conformed rows without deduplicating; the target must already exist."""
     if not exists(spark, ods_path):
         raise FileNotFoundError(f"operational table not found: {ods_path}")
-    seen = Observation("ods_appended")
-    _writer(rows, seen).mode("append").parquet(ods_path)
-    return int(seen.get.get("rows", 0) or 0)
-
-
-def replace_days(rows: DataFrame, ods_path: str) -> int:
-    """Replace the load dates present in ``rows`` and leave every other load date alone."""
-    seen = Observation("ods_replaced")
-    (
-        _writer(rows, seen)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(ods_path)
-    )
-    return int(seen.get.get("rows", 0) or 0)
+    writer, result = _writer(rows, "ods_appended")
+    writer.mode("append").parquet(ods_path)
+    return result()
+
+
+def replace_days(rows: DataFrame, ods_path: str) -> Written:
+    """Replace the load dates present in ``rows`` and leave every other load date alone.
+
+    Returns the rows written, the load dates replaced and the trading days
+    of the new rows.
+    """
+    writer, result = _writer(rows, "ods_replaced")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(ods_path)
+    return result()
 
 
 def create(rows: DataFrame, ods_path: str) -> None:

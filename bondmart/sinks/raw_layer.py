@@ -7,26 +7,27 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from bondmart.schema import RAW_COLUMNS
+from bondmart.sinks.observed import Written, observed
 
 
-def write_raw(rows: DataFrame, raw_path: str) -> int:
-    """Land ``rows`` under ``raw_path`` partitioned by ``load_date``; return rows written.
+def write_raw(rows: DataFrame, raw_path: str) -> Written:
+    """Land ``rows`` under ``raw_path`` partitioned by ``load_date``.
 
-    Rows are clustered by day before the write so each task writes few
-    files per day instead of one file per day per input partition.
+    Returns the rows written and the landing days replaced. The rebalance
+    hint clusters rows by day so each task writes few files, while adaptive
+    execution still splits a day that is too large for one task and merges
+    days that are too small.
     """
-    seen = Observation("raw_rows")
-    out = rows.select(*RAW_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
+    out, result = observed(rows.select(*RAW_COLUMNS), "raw_rows", "load_date")
     (
-        out.repartition("load_date")
+        out.hint("rebalance", "load_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy("load_date")
         .parquet(raw_path)
     )
-    return int(seen.get.get("rows", 0) or 0)
+    return result()
