@@ -69,10 +69,6 @@ def _dates(df: DataFrame, column: str) -> list[dt.date]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
-def _days_frame(spark: SparkSession, days) -> DataFrame:
-    return spark.createDataFrame([(quality.as_date(d),) for d in days], "tradedate date")
-
-
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_parquet(spark, wh.raw, "raw_history")
 
@@ -153,7 +149,7 @@ def reload_fact_days(spark: SparkSession, wh: Warehouse, days) -> list:
     """Recompute the fact for the given trading days; returns the days left empty."""
     if not days:
         return []
-    return fact.reload_days(spark, ods.read_ods(spark, wh.ods), wh.fact, _days_frame(spark, days))
+    return fact.reload_days(spark, ods.read_ods(spark, wh.ods), wh.fact, days)
 
 
 def reload_fact_range(spark: SparkSession, wh: Warehouse, start, end) -> list:

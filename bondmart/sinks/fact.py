@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondmart.operators.marts import fct_bond_day
+from bondmart.operators.quality import as_date
 from bondmart.schema import FACT_COLUMNS, FACT_SCHEMA
+from bondmart.sinks.observed import observed
 from bondmart.sinks.storage import exists
 from bondmart.sources.tables import read_parquet
 
@@ -30,23 +32,28 @@ def create(rows: DataFrame, fact_path: str) -> None:
     )
 
 
-def reload_days(spark: SparkSession, ods: DataFrame, fact_path: str, days: DataFrame) -> list:
-    """Recompute the fact for every trading day in ``days`` (a one-column ``tradedate`` table).
+def reload_days(spark: SparkSession, ods: DataFrame, fact_path: str, days: list) -> list:
+    """Recompute the fact for every trading day in ``days`` from the operational table.
 
-    Returns the requested days that had no operational rows and were cleared.
-    Only the list of days is collected to the driver, never fact rows.
+    The day filter is an ``IN`` list, so it is pushed into the Parquet scan
+    and skips row groups of other days. Returns the requested days that had
+    no operational rows and were cleared. Only lists of days reach the
+    driver, never fact rows.
     """
-    wanted = days.select(F.col("tradedate").cast("date").alias("tradedate")).distinct()
-    rows = fct_bond_day(ods.join(wanted, on="tradedate", how="left_semi"))
+    wanted = sorted({as_date(d) for d in days})
+    if not wanted:
+        return []
+    rows = fct_bond_day(ods.where(F.col("tradedate").isin(wanted)))
+    out, result = observed(rows, "fact_reloaded", "tradedate")
     (
-        rows.hint("rebalance", "tradedate")
+        out.hint("rebalance", "tradedate")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tradedate")
         .parquet(fact_path)
     )
-    present = ods.select("tradedate").join(wanted, "tradedate", "left_semi").distinct()
-    empty_days = [r.tradedate for r in wanted.join(present, "tradedate", "left_anti").collect()]
+    written = set(result().days)
+    empty_days = [d for d in wanted if d not in written]
     for day in empty_days:
         clear_day(spark, fact_path, day)
     return empty_days

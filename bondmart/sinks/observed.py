@@ -29,7 +29,12 @@ def observed(rows: DataFrame, label: str, day_col: str, trade_col: str | None =
     out = rows.observe(seen, *metrics)
 
     def result() -> Written:
-        got = seen.get
+        try:
+            got = seen.get
+        except Exception:
+            # Adaptive execution removes the plan of an input it finds empty,
+            # metrics node included, so no metrics means no rows were written.
+            return Written()
         return Written(
             rows=int(got.get("rows", 0) or 0),
             days=sorted(got.get("days") or []),
