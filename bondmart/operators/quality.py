@@ -4,7 +4,9 @@ Counting exact repeats is the one expensive question here: collapsing whole
 rows would shuffle every column of every row. ``row_profile`` first
 shuffles only an 8-byte fingerprint per row; rows whose fingerprint is unique
 in their group are distinct without further work, and only the rows that
-share a fingerprint are compared column by column. The result is exact.
+share a fingerprint are compared column by column, found through a broadcast
+of the shared fingerprints when their count is within a set bound. The
+result is exact.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondmart.functions.columns import strict_date
+from bondmart.session import ensure_checkpoint_dir
 from bondmart.operators.marts import dim_bond, fct_bond_day, require_secid
 from bondmart.schema import FACT_COLUMNS
 
@@ -27,37 +30,55 @@ def comparable(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
-def row_profile(df: DataFrame, by: str, flags: dict[str, Column] | None = None) -> DataFrame:
+SHARED_BROADCAST_ROWS = 2_000_000
+
+
+def row_profile(
+    df: DataFrame,
+    by: str,
+    flags: dict[str, Column] | None = None,
+    broadcast_rows: int = SHARED_BROADCAST_ROWS,
+) -> DataFrame:
     """Per value of ``by``: rows, exact distinct rows (all columns, nulls equal), flag counts.
 
     ``flags`` maps an output name to a boolean condition; its count is the
-    number of rows where the condition holds. Everything but the check of
-    shared fingerprints comes out of one aggregation over a single scan.
+    number of rows where the condition holds.
+
+    Plan: one aggregation per (key, fingerprint) over a single scan, saved
+    with a reliable checkpoint so it is computed once. Fingerprints seen more
+    than once are counted; when they are at most ``broadcast_rows`` they are
+    broadcast and only the rows carrying them are compared column by column,
+    without shuffling the other rows. Above that bound the comparison falls
+    back to a shuffle join on (key, fingerprint).
     """
     flags = flags or {}
-    cols = [comparable(df, c) for c in df.columns if c != by]
     names = [c for c in df.columns if c != by]
     keyed = df.select(
         F.col(by),
-        *cols,
+        *[comparable(df, c) for c in names],
         *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in flags.items()],
     ).withColumn("_fp", F.xxhash64(*names))
-    per_fp = keyed.groupBy(by, "_fp").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(name).alias(name) for name in flags]
-    )
-    per_key = per_fp.groupBy(by).agg(
-        F.sum("_n").alias("rows"),
-        F.count_if(F.col("_n") == 1).alias("_unique"),
-        *[F.sum(name).cast("bigint").alias(name) for name in flags],
+    ensure_checkpoint_dir(df.sparkSession)
+    per_fp = (
+        keyed.groupBy(by, "_fp")
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(name).alias(name) for name in flags])
+        .checkpoint(eager=True)
     )
     shared_fp = per_fp.where(F.col("_n") > 1).select(by, "_fp")
+    n_shared = shared_fp.count()
+    candidates = F.broadcast(shared_fp) if n_shared <= broadcast_rows else shared_fp
     shared = (
-        keyed.join(shared_fp, on=[by, "_fp"], how="left_semi")
+        keyed.join(candidates, on=[by, "_fp"], how="left_semi")
         .select(by, *names)
         .distinct()
         .groupBy(by)
         .agg(F.count(F.lit(1)).alias("_shared"))
     )
+    per_key = per_fp.groupBy(by).agg(
+        F.sum("_n").alias("rows"),
+        F.count_if(F.col("_n") == 1).alias("_unique"),
+        *[F.sum(name).cast("bigint").alias(name) for name in flags],
+    )
     return per_key.join(shared, on=by, how="left").select(
         by,
         "rows",

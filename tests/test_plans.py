@@ -75,3 +75,9 @@ def test_no_python_in_plans(spark, root, job):
 
 def test_conform_has_no_shuffle(spark, root):
     assert "Exchange" not in plan(rj.ods_conform(spark, root))
+
+
+def test_repeat_check_broadcasts_shared_fingerprints(spark, root):
+    text = plan(rj.raw_quality_by_day(spark, root))
+    assert "BroadcastExchange" in text
+    assert "LeftSemi" in text

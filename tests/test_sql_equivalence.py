@@ -48,3 +48,17 @@ def test_job_equals_sql(spark, name, job, sql, scale):
 
     root = data_dir(scale)
     assert_same_rows(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_repeat_profile_same_without_broadcast(spark, scale):
+    from bondmart.operators import quality
+    from bondmart.sources.tables import read_table
+
+    from .conftest import bag, data_dir
+
+    raw = read_table(spark, data_dir(scale), "raw_history")
+    small = quality.row_profile(raw, "load_date", broadcast_rows=10**9).collect()
+    large = quality.row_profile(raw, "load_date", broadcast_rows=0).collect()
+    assert bag(small) == bag(large)
+    assert sum(r["rows"] - r["distinct_rows"] for r in small) > 0
