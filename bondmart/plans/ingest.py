@@ -104,6 +104,7 @@ def ingest_days(
     rejects_path: str | None = None,
     n: int | None = listing.DEFAULT_LIMIT,
     board: str = listing.DEFAULT_BOARD,
+    log_stats: bool = True,
 ) -> IngestResult:
     """Ingest the given days in one job and land each as its raw partition.
 
@@ -133,8 +134,9 @@ def ingest_days(
         )
     rows = responses.history_decode(chosen).select(*RAW_COLUMNS)
     written = raw_layer.write_raw(rows, raw_path)
-    for s in fetch_stats(day_pages, day_hist, n).collect():
-        log.info("fetch stats %s", s.asDict())
+    if log_stats:
+        for s in fetch_stats(day_pages, day_hist, n).collect():
+            log.info("fetch stats %s", s.asDict())
     empty = [d for d in wanted if d not in set(written.days)]
     for d in empty:
         log.warning("no history rows for %s; nothing landed", d)

@@ -94,7 +94,9 @@ def land_responses(
         session = batch.sparkSession
         pages = read_parquet(session, list_path, "list_responses")
         hist = read_parquet(session, hist_path, "hist_responses")
-        result = ingest.ingest_days(pages, hist, days, raw_path, rejects_path, None, board)
+        result = ingest.ingest_days(
+            pages, hist, days, raw_path, rejects_path, None, board, log_stats=False
+        )
         log.info("batch %s landed %s rows for %s", batch_id, result.rows, days)
 
     writer = (
