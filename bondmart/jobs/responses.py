@@ -72,6 +72,82 @@ SELECT resp_id, reason IS NULL AS accepted, reason FROM (
   FROM hist_responses)
 """
 
+# Every data entry of every accepted history response, with its size and its header's size.
+HISTORY_ENTRIES_SQL = """
+WITH accepted AS (
+  SELECT resp_id, secid, load_date, list_id, pos, fetched_at, body::JSON AS doc
+  FROM hist_responses
+  WHERE status BETWEEN 200 AND 299 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+blocks AS (
+  SELECT *, CASE WHEN json_type(doc, '$.history.columns') = 'ARRAY'
+                 THEN json_array_length(doc, '$.history.columns') ELSE 0 END AS n_columns
+  FROM accepted WHERE json_type(doc, '$.history.data') = 'ARRAY')
+SELECT resp_id, secid, load_date, list_id, pos, CAST(n_columns AS INTEGER) AS n_columns,
+       CAST(i - 1 AS INTEGER) AS row_pos,
+       json_type(doc, '$.history.data[' || (i - 1) || ']') AS kind,
+       CAST(json_array_length(doc, '$.history.data[' || (i - 1) || ']') AS INTEGER) AS n_cells
+FROM blocks, range(1, CAST(json_array_length(doc, '$.history.data') AS BIGINT) + 1) AS r(i)
+"""
+
+NON_EMPTY_ENTRIES_SQL = f"""
+SELECT resp_id, row_pos, n_cells FROM ({HISTORY_ENTRIES_SQL})
+WHERE kind = 'ARRAY' AND n_cells > 0
+"""
+
+ROW_LENGTH_REJECTS_SQL = f"""
+SELECT resp_id, row_pos, n_cells, n_columns, load_date, secid FROM ({HISTORY_ENTRIES_SQL})
+WHERE kind = 'ARRAY' AND n_cells > 0 AND n_cells <> n_columns
+"""
+
+LATEST_ATTEMPTS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY list_id, pos
+                               ORDER BY fetched_at DESC, resp_id DESC) AS attempt
+  FROM hist_responses)
+WHERE attempt = 1
+"""
+
+DECODED_PER_RESPONSE_SQL = f"""
+SELECT resp_id, count(*) AS decoded_rows FROM ({HISTORY_ENTRIES_SQL})
+WHERE kind = 'ARRAY' AND n_cells > 0 AND n_cells = n_columns
+GROUP BY resp_id
+"""
+
+REQUEST_OUTCOMES_SQL = f"""
+SELECT l.load_date,
+       coalesce(CASE WHEN l.status IS NULL THEN 'transport'
+                     WHEN l.status < 200 OR l.status > 299 THEN 'http_status'
+                     WHEN l.body IS NULL OR NOT json_valid(l.body)
+                          OR json_type(l.body::JSON) <> 'OBJECT' THEN 'invalid_json' END,
+                CASE WHEN d.decoded_rows > 0 THEN 'rows' ELSE 'no_rows' END) AS outcome,
+       count(*) AS requests
+FROM ({LATEST_ATTEMPTS_SQL}) AS l
+LEFT JOIN ({DECODED_PER_RESPONSE_SQL}) AS d USING (resp_id)
+GROUP BY 1, 2
+"""
+
+FETCH_STATS_SQL = f"""
+WITH scan AS ({LISTED_ENTRIES_SQL}),
+ids AS ({LISTED_IDS_SQL}),
+selected AS ({FIRST_IDS_SQL}),
+per_entry AS (
+  SELECT s.load_date, d.decoded_rows
+  FROM selected AS s
+  LEFT JOIN ({LATEST_ATTEMPTS_SQL}) AS l ON l.list_id = s.list_id AND l.pos = s.pos
+  LEFT JOIN ({DECODED_PER_RESPONSE_SQL}) AS d ON d.resp_id = l.resp_id)
+SELECT c.load_date, c.listed,
+       coalesce(v.valid_ids, 0) AS valid_ids,
+       coalesce(o.selected, 0) AS selected,
+       coalesce(o.requests_with_rows, 0) AS requests_with_rows,
+       coalesce(o.total_rows, 0) AS total_rows
+FROM (SELECT load_date, count(*) AS listed FROM scan GROUP BY 1) AS c
+LEFT JOIN (SELECT load_date, count(*) AS valid_ids FROM ids GROUP BY 1) AS v USING (load_date)
+LEFT JOIN (SELECT load_date, count(*) AS selected,
+                  count(*) FILTER (WHERE decoded_rows > 0) AS requests_with_rows,
+                  CAST(coalesce(sum(decoded_rows), 0) AS BIGINT) AS total_rows
+           FROM per_entry GROUP BY 1) AS o USING (load_date)
+"""
+
 
 def list_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "list_responses")

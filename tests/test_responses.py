@@ -230,8 +230,15 @@ def test_secid_extract_and_rejects_match_python(spark, scale):
         (rj.first_n_securities, rj.FIRST_IDS_SQL),
         (rj.history_requests, rj.HISTORY_REQUESTS_SQL),
         (rj.response_filter, rj.RESPONSE_CLASSES_SQL),
+        (rj.securities_scan, rj.LISTED_ENTRIES_SQL),
+        (rj.drop_empty_rows, rj.NON_EMPTY_ENTRIES_SQL),
+        (rj.history_row_rejects, rj.ROW_LENGTH_REJECTS_SQL),
+        (rj.request_outcomes, rj.REQUEST_OUTCOMES_SQL),
+        (rj.fetch_stats, rj.FETCH_STATS_SQL),
     ],
-    ids=["secid_extract", "list_entry_rejects", "first_n", "history_requests", "response_filter"],
+    ids=["secid_extract", "list_entry_rejects", "first_n", "history_requests", "response_filter",
+         "securities_scan", "drop_empty_rows", "history_row_rejects", "request_outcomes",
+         "fetch_stats"],
 )
 def test_list_jobs_equal_sql(spark, scale, job, sql):
     root = data_dir(scale)
