@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bondmart.functions.columns import resolve_processing_date
-from bondmart.operators import marts, quality
+from bondmart.operators import marts, quality, reports
 from bondmart.sources.tables import read_table
 
 SLICE_DAY = "2024-08-15"
@@ -124,6 +124,25 @@ SELECT run_id,
 FROM run_requests
 """
 
+TOP_TURNOVER_SQL = f"""
+SELECT tradedate, CAST(rank AS INTEGER) AS rank, secid, value, numtrades, volume, close_avg
+FROM (SELECT *, row_number() OVER (PARTITION BY tradedate ORDER BY value DESC, secid) AS rank
+      FROM ({DAILY_FACT_SQL}) AS f WHERE secid <> '')
+WHERE rank <= 10
+"""
+
+YIELD_CURVE_SQL = """
+SELECT tradedate,
+       CAST(floor(date_diff('day', tradedate, matdate) / 365.25) AS INTEGER) AS years_to_maturity,
+       count(DISTINCT secid) AS bonds,
+       CAST(sum(value) AS DECIMAL(30,6)) AS value,
+       CAST(sum(CAST(yieldclose AS DECIMAL(10,6)) * value) AS DOUBLE)
+         / CAST(sum(value) AS DOUBLE) AS yield_weighted
+FROM ods_bond
+WHERE numtrades > 0 AND matdate IS NOT NULL AND secid <> ''
+GROUP BY 1, 2
+"""
+
 
 def ods_bond(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ods_bond")
@@ -217,3 +236,13 @@ def resolve_target_date(spark: SparkSession, root: str) -> DataFrame:
             "processing_date"
         ),
     )
+
+
+def top_turnover_bonds(spark: SparkSession, root: str) -> DataFrame:
+    """The ten bonds with the highest turnover on each trading day."""
+    return reports.top_turnover(ods_bond(spark, root), 10)
+
+
+def yield_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover-weighted yield at close per trading day and whole years to maturity."""
+    return reports.yield_curve(ods_bond(spark, root))

@@ -38,6 +38,8 @@ CASES = [
     ("fact_orphans", mj.fact_orphans, mj.FACT_ORPHANS_SQL),
     ("fact_with_dim", mj.fact_with_dim, mj.FACT_WITH_DIM_SQL),
     ("resolve_target_date", mj.resolve_target_date, mj.RESOLVED_DATES_SQL),
+    ("top_turnover_bonds", mj.top_turnover_bonds, mj.TOP_TURNOVER_SQL),
+    ("yield_curve", mj.yield_curve, mj.YIELD_CURVE_SQL),
 ]
 
 
@@ -62,3 +64,17 @@ def test_repeat_profile_same_without_broadcast(spark, scale):
     large = quality.row_profile(raw, "load_date", broadcast_rows=0).collect()
     assert bag(small) == bag(large)
     assert sum(r["rows"] - r["distinct_rows"] for r in small) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_approx_distinct_secids_within_five_percent(spark, scale):
+    from .conftest import data_dir, duck
+
+    root = data_dir(scale)
+    got = {r.tradedate: r.bonds for r in mj.approx_distinct_secids(spark, root).collect()}
+    con = duck(root)
+    exact = dict(con.execute(
+        "SELECT tradedate, count(DISTINCT secid) FROM ods_bond WHERE secid <> '' GROUP BY 1"
+    ).fetchall())
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
