@@ -119,13 +119,21 @@ def attached_secid() -> Column:
 
 
 def unknown_fields() -> Column:
-    """Map of every header name outside the declared 29 to its cell as text."""
+    """Map of every header name outside the declared 29 to its cell as text.
+
+    A name repeated in the header keeps its first cell, as the declared
+    fields do, so a repeated name cannot fail the job on a duplicate map key.
+    """
     declared = F.array(*[F.lit(n) for n in FIELD_NAMES])
     pairs = F.zip_with(
         "columns", "row", lambda k, v: F.struct(k.alias("key"), cell_text(v).alias("value"))
     )
-    unknown = F.filter(pairs, lambda e: ~F.array_contains(declared, e["key"]))
-    return F.map_from_entries(unknown)
+
+    def keep(entry: Column, index: Column) -> Column:
+        first_of_name = F.array_position("columns", entry["key"]) == index + 1
+        return ~F.array_contains(declared, entry["key"]) & first_of_name
+
+    return F.map_from_entries(F.filter(pairs, keep))
 
 
 def history_decode(responses: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondmart.functions.columns import resolve_processing_date
@@ -69,6 +69,12 @@ def _dates(df: DataFrame, column: str) -> list[dt.date]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
+def in_days(column: str, days: list) -> Column:
+    """``column`` in ``days``, with the range as well so Parquet can skip row groups."""
+    col = F.col(column)
+    return col.between(F.lit(min(days)), F.lit(max(days))) & col.isin(days)
+
+
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_parquet(spark, wh.raw, "raw_history")
 
@@ -100,12 +106,12 @@ def replace_days(spark: SparkSession, wh: Warehouse, days) -> LoadReport:
         return LoadReport()
     before: dict = {}
     if exists(spark, wh.ods):
-        current = ods.read_ods(spark, wh.ods).where(F.col("trade_session_date").isin(wanted))
+        current = ods.read_ods(spark, wh.ods).where(in_days("trade_session_date", wanted))
         per_day = current.groupBy("trade_session_date").agg(
             F.collect_set("tradedate").alias("trade_days")
         )
         before = {r[0]: set(r[1]) for r in per_day.collect()}
-    raw = read_raw(spark, wh).where(F.col("load_date").isin(wanted))
+    raw = read_raw(spark, wh).where(in_days("load_date", wanted))
     written = ods.replace_days(conform.ods_conform(raw), wh.ods)
     loaded = set(written.days)
     empty = [d for d in wanted if d not in loaded]

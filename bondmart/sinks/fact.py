@@ -35,15 +35,17 @@ def create(rows: DataFrame, fact_path: str) -> None:
 def reload_days(spark: SparkSession, ods: DataFrame, fact_path: str, days: list) -> list:
     """Recompute the fact for every trading day in ``days`` from the operational table.
 
-    The day filter is an ``IN`` list, so it is pushed into the Parquet scan
-    and skips row groups of other days. Returns the requested days that had
+    The day filter is a range plus an ``IN`` list, both pushed into the
+    Parquet scan, so row groups of other days are skipped. Returns the requested days that had
     no operational rows and were cleared. Only lists of days reach the
     driver, never fact rows.
     """
     wanted = sorted({as_date(d) for d in days})
     if not wanted:
         return []
-    rows = fct_bond_day(ods.where(F.col("tradedate").isin(wanted)))
+    day = F.col("tradedate")
+    in_wanted = day.between(F.lit(wanted[0]), F.lit(wanted[-1])) & day.isin(wanted)
+    rows = fct_bond_day(ods.where(in_wanted))
     out, result = observed(rows, "fact_reloaded", "tradedate")
     (
         out.hint("rebalance", "tradedate")

@@ -108,3 +108,10 @@ def test_bad_responses_are_rejected_with_reasons(spark):
     }
     assert outcomes == {("transport", 1), ("http_status", 1), ("invalid_json", 1),
                         ("no_rows", 2), ("rows", 1)}
+
+
+def test_repeated_unknown_header_name_keeps_first_cell(spark):
+    body = json.dumps({"history": {"columns": ["SECID", "X", "CLOSE", "X"],
+                                   "data": [["A", "first", 1, "second"]]}})
+    got = responses.history_decode(hist(spark, [("A", 200, body)])).collect()
+    assert [(r.SECID, dict(r.extra)) for r in got] == [("A", {"X": "first"})]
