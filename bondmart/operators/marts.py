@@ -44,8 +44,14 @@ def dim_retain(dim: DataFrame, ods: DataFrame) -> DataFrame:
 
 
 def dim_upsert(dim: DataFrame, ods: DataFrame) -> DataFrame:
-    """New dimension: retained rows plus freshly built rows, as distinct tuples."""
-    return dim_retain(dim, ods).unionByName(dim_bond(ods)).distinct()
+    """New dimension: retained rows plus freshly built rows, as distinct tuples.
+
+    Built rows are distinct already and share no id with the retained ones
+    (those ids are absent from the operational table, or null or empty), so
+    only the small retained side is deduplicated and the built tuples are
+    shuffled once. The ids to replace cost a scan of the id column alone.
+    """
+    return dim_retain(dim, ods).distinct().unionByName(dim_bond(ods))
 
 
 def fct_bond_day(ods: DataFrame) -> DataFrame:

@@ -52,5 +52,8 @@ def commit(spark: SparkSession, rows: DataFrame, dim_root: str) -> str:
     }
     nxt = max(taken | set(versions) | {0}) + 1
     path = f"{dim_root}/{PREFIX}{nxt}"
-    rows.select(*DIM_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(path)
+    # Rebalance rather than coalesce(1): a single partition would also pull the
+    # upstream distinct aggregate into one task; AQE merges the small output
+    # into as few files as its size needs.
+    rows.select(*DIM_COLUMNS).hint("rebalance").write.mode("errorifexists").parquet(path)
     return path

@@ -177,3 +177,30 @@ def test_resolve_processing_date(spark):
         3: dt.date(2024, 1, 15),
         4: dt.date(2024, 2, 29),
     }
+
+
+def test_dimension_upsert_collapses_repeats_on_both_sides(spark):
+    mat = dt.date(2030, 1, 1)
+    old = [
+        ("A", "old name", mat, dec(1000), "SUR", "SUR"),
+        ("X", "kept", None, dec(1000), "SUR", "SUR"),
+        ("X", "kept", None, dec(1000), "SUR", "SUR"),
+        (None, "no id", mat, dec(1000), "SUR", "SUR"),
+        (None, "no id", mat, dec(1000), "SUR", "SUR"),
+        ("", "empty id", mat, dec(1000), "SUR", "SUR"),
+    ]
+    dim = spark.createDataFrame(old, DIM_SCHEMA)
+    ods_rows = conform.ods_conform(
+        raw_rows(spark, [GOLDEN[0], GOLDEN[0], GOLDEN[1]], SHORTNAME="A bond", MATDATE="2030-01-01",
+                 CURRENCYID="SUR", FACEUNIT="SUR")
+    )
+    got = sorted(
+        (tuple("" if v is None else str(v) for v in r)
+         for r in marts.dim_upsert(dim, ods_rows).collect())
+    )
+    assert got == [
+        ("", "empty id", "2030-01-01", "1000.000000", "SUR", "SUR"),
+        ("", "no id", "2030-01-01", "1000.000000", "SUR", "SUR"),
+        ("A", "A bond", "2030-01-01", "1000.000000", "SUR", "SUR"),
+        ("X", "kept", "", "1000.000000", "SUR", "SUR"),
+    ]
