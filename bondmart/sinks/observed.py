@@ -3,6 +3,11 @@
 An ``Observation`` collects the counts inside the write job itself, so the
 caller learns which partitions it replaced without reading the table again.
 The day sets are bounded by the calendar, not by the data.
+
+The metrics are taken before the write's exchange, in a stage Spark re-runs
+if it loses an executor holding that stage's output, so a row may then be
+counted twice. Only the day sets, which a repeat cannot change, decide what
+a job does next; row counts are reported, and only compared with zero.
 """
 
 from __future__ import annotations
