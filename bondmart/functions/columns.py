@@ -65,3 +65,14 @@ def resolve_processing_date(flow: Column, run_ts: Column, target_date: Column) -
     )
     previous_day = F.date_sub(F.to_date(run_ts), 1)
     return F.when(explicit, strict).otherwise(previous_day)
+
+
+def in_days(column: str, days: list) -> Column:
+    """``column`` in ``days``, with their range as well so Parquet can skip row groups.
+
+    ``days`` must not be empty. Both parts reach the scan as pushed filters:
+    the range prunes row groups by their min/max statistics, and the list
+    keeps the days between the ends that were not asked for.
+    """
+    col = F.col(column)
+    return col.between(F.lit(min(days)), F.lit(max(days))) & col.isin(days)

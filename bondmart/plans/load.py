@@ -12,10 +12,10 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondmart.functions.columns import resolve_processing_date
+from bondmart.functions.columns import in_days, resolve_processing_date
 from bondmart.operators import conform, listing, marts, quality
 from bondmart.plans import ingest
 from bondmart.sinks import dimension, fact, ods
@@ -69,12 +69,6 @@ def _dates(df: DataFrame, column: str) -> list[dt.date]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
-def in_days(column: str, days: list) -> Column:
-    """``column`` in ``days``, with the range as well so Parquet can skip row groups."""
-    col = F.col(column)
-    return col.between(F.lit(min(days)), F.lit(max(days))) & col.isin(days)
-
-
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_parquet(spark, wh.raw, "raw_history")
 

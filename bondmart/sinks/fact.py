@@ -11,8 +11,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from bondmart.functions.columns import in_days
 from bondmart.operators.marts import fct_bond_day
 from bondmart.operators.quality import as_date
 from bondmart.schema import FACT_COLUMNS, FACT_SCHEMA
@@ -43,9 +43,7 @@ def reload_days(spark: SparkSession, ods: DataFrame, fact_path: str, days: list)
     wanted = sorted({as_date(d) for d in days})
     if not wanted:
         return []
-    day = F.col("tradedate")
-    in_wanted = day.between(F.lit(wanted[0]), F.lit(wanted[-1])) & day.isin(wanted)
-    rows = fct_bond_day(ods.where(in_wanted))
+    rows = fct_bond_day(ods.where(in_days("tradedate", wanted)))
     out, result = observed(rows, "fact_reloaded", "tradedate")
     (
         out.hint("rebalance", "tradedate")

@@ -81,3 +81,38 @@ def test_repeat_check_broadcasts_shared_fingerprints(spark, root):
     text = plan(rj.raw_quality_by_day(spark, root))
     assert "BroadcastExchange" in text
     assert "LeftSemi" in text
+
+
+def scans(text: str) -> list[tuple[str, list[str]]]:
+    """(location, read columns) of every Parquet scan in a formatted plan."""
+    found = re.findall(r"Location: InMemoryFileIndex \[([^\]]*)\][^\n]*\n(?:[^\n]*\n)*?ReadSchema: "
+                       r"struct<([^>]*)>", text)
+    return [(loc, re.findall(r"(\w+):", cols)) for loc, cols in found]
+
+
+def test_dimension_upsert_reads_six_columns_and_shuffles_built_rows_once(spark, root):
+    from bondmart.operators.marts import dim_upsert
+    from bondmart.schema import DIM_COLUMNS
+
+    upsert = dim_upsert(read_table(spark, root, "dim_prior"), read_table(spark, root, "ods_bond"))
+    text = plan(upsert)
+    ods_reads = [cols for loc, cols in scans(text) if "ods_bond" in loc]
+    assert ods_reads and all(set(cols) <= set(DIM_COLUMNS) for cols in ods_reads)
+    six_key_exchanges = re.findall(r"hashpartitioning\(([^)]*), \d+\)", text)
+    six_key_exchanges = [k for k in six_key_exchanges if k.count(",") == len(DIM_COLUMNS) - 1]
+    assert len(six_key_exchanges) == 2
+
+
+def test_fact_reload_pushes_range_and_days_into_the_scan(spark, root):
+    import datetime as dt
+
+    from bondmart.functions.columns import in_days
+    from bondmart.operators.marts import fct_bond_day
+
+    days = [dt.date(2024, 8, 12), dt.date(2024, 8, 15)]
+    ods = read_table(spark, root, "ods_bond")
+    text = plan(fct_bond_day(ods.where(in_days("tradedate", days))))
+    pushed = re.search(r"PushedFilters: \[([^\n]*)\]", text).group(1)
+    assert "GreaterThanOrEqual(tradedate,2024-08-12)" in pushed
+    assert "LessThanOrEqual(tradedate,2024-08-15)" in pushed
+    assert "In(tradedate" in pushed
