@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondmart.functions.columns import in_days
 from bondmart.operators import listing, responses
 from bondmart.operators.quality import as_date
 from bondmart.schema import RAW_COLUMNS
@@ -115,9 +116,8 @@ def ingest_days(
     touched.
     """
     wanted = sorted({as_date(d) for d in days})
-    in_days = F.col("load_date").isin(wanted)
-    day_pages = pages.where(in_days)
-    day_hist = hist.where(in_days)
+    day_pages = pages.where(in_days("load_date", wanted))
+    day_hist = hist.where(in_days("load_date", wanted))
     listed = {r[0] for r in listing.securities_scan(day_pages).select("load_date").distinct().collect()}
     unlisted = [d for d in wanted if d not in listed]
     if unlisted:
