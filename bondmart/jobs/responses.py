@@ -33,6 +33,13 @@ FROM slotted
 WHERE cells IS NOT NULL AND len(cells) >= slot AND cells[slot] IS NOT NULL AND cells[slot] <> ''
 """
 
+LISTING_SPANS_SQL = f"""
+SELECT secid, min(load_date) AS first_listed, max(load_date) AS last_listed,
+       count(DISTINCT load_date) AS days_listed, count(*) AS entries
+FROM ({LISTED_IDS_SQL})
+GROUP BY secid
+"""
+
 LIST_REJECTS_SQL = f"""
 WITH scan AS ({LISTED_ENTRIES_SQL}),
 slotted AS (SELECT *, list_position(columns, 'SECID') AS slot FROM scan)
@@ -180,6 +187,12 @@ def first_n_securities(
     return listing.first_n_securities(ids, n)
 
 
+def listing_spans(spark: SparkSession, root: str) -> DataFrame:
+    """First and last list day, list days and entries of every valid listed id."""
+    ids = listing.secid_extract(listing.securities_scan(list_pages(spark, root)))
+    return listing.listing_spans(ids)
+
+
 def history_requests(
     spark: SparkSession,
     root: str,

@@ -108,6 +108,23 @@ def first_n_securities(ids: DataFrame, n: int = DEFAULT_LIMIT) -> DataFrame:
     )
 
 
+def listing_spans(ids: DataFrame) -> DataFrame:
+    """Per valid listed id: first and last list day, list days it appeared on, entries.
+
+    Tracks how the listed bond universe changes: new listings, bonds that
+    left the list, gaps. Ids are exact text, so a trailing-space id is its own
+    entry; an id listed twice on one day (two boards) counts two entries and
+    one day. Every part is aggregated before the shuffle, so a bond listed on
+    every day costs one partial row per partition and day.
+    """
+    return ids.groupBy("secid").agg(
+        F.min("load_date").alias("first_listed"),
+        F.max("load_date").alias("last_listed"),
+        F.count_distinct("load_date").alias("days_listed"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+
+
 def history_requests(
     ids: DataFrame, board: str = DEFAULT_BOARD, host: str = DEFAULT_HOST
 ) -> DataFrame:
