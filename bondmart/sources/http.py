@@ -137,7 +137,9 @@ def archive_responses(
         stored.where(F.col("url").isNotNull())
         .withColumn("_attempt", F.row_number().over(latest))
         .where(F.col("_attempt") == 1)
-        .select(url_bucket(F.col("url"), bucket_chars).alias("bucket"), "url", "status", "body", "error")
+        .select(
+            url_bucket(F.col("url"), bucket_chars).alias("bucket"), "url", "status", "body", "error"
+        )
         .hint("rebalance", "bucket")
         .write.mode("overwrite")
         .partitionBy("bucket")
