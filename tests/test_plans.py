@@ -116,3 +116,9 @@ def test_fact_reload_pushes_range_and_days_into_the_scan(spark, root):
     assert "GreaterThanOrEqual(tradedate,2024-08-12)" in pushed
     assert "LessThanOrEqual(tradedate,2024-08-15)" in pushed
     assert "In(tradedate" in pushed
+
+
+def test_history_join_keys_on_id_and_day(spark, root):
+    text = plan(resj.history_for_securities(spark, root))
+    keys = re.findall(r"Left keys \[2\]: \[([^\]]*)\]", text)
+    assert keys and all("_secid" in k and "_day" in k for k in keys)
