@@ -153,8 +153,8 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                packer.add(doc_id.as_py(), np.append(tokens, END_ID).astype("<u4"))
+                tokens = encoding.encode_ordinary(text.as_py() or "")
+                packer.add(doc_id.as_py(), np.array([*tokens, END_ID], dtype="<u4"))
                 if len(packer.pool) + len(packer.full) >= POOL:
                     yield rows()
         yield rows(last=True)
