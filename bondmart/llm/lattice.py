@@ -28,8 +28,9 @@ SPACE = "▁"
 LONGEST_PIECE = 16
 #: Taken from each training word's count and given to the spelling of words with pieces.
 DISCOUNT = 0.5
-#: Words whose counts every task holds; those of all others are joined.
-FREQUENT = 200_000
+#: Every task holds the scores of words that make up more than one in so many of all words,
+#: which are fewer than that; all others are joined.
+FREQUENT = 1_000_000
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED = 400_000
 
@@ -153,7 +154,7 @@ def score_texts(
     scored, and learned from, as often as they occur; null ids stay null; an empty table
     gives no rows.
 
-    The most frequent words, a fixed number, are scored where the text is read. The others
+    Frequent words, of which there is a fixed number at most, are scored where the text is read. The others
     are joined with their counts, one row for each text and word.
     """
     texts = docs.select(
@@ -172,7 +173,7 @@ def score_texts(
             columns = [pa.array(c) for c in zip(*scores, strict=True)] or [[]] * 4
             yield pa.RecordBatch.from_arrays(columns, ["word", "count", "base", "score"])
 
-    most = counts.orderBy(F.desc("count"), "word").limit(FREQUENT)
+    most = counts.where(F.col("count") * FREQUENT > words)
     rows = most.mapInArrow(score_frequent, "word binary, count long, base double, score double").collect()
     frequent = docs.sparkSession.sparkContext.broadcast({bytes(r[0]): (r[2], r[3]) for r in rows})
 
@@ -180,45 +181,58 @@ def score_texts(
         """A row for each text with what is known here, and one for each word that is left."""
         number = TaskContext.get().partitionId() << 33
         held = frequent.value
+        end = (int(model.texts > 0), model.base(model.texts), model.end())
         for batch in batches:
-            out = []
-            for doc_id, text, trained in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                number += 1
-                known, base, score = int(model.texts > 0), model.base(model.texts), model.end()
-                left: Counter[bytes] = Counter()
-                found = split_words(text)
-                for word in found:
+            words, times, rows, here = [], [], [], []
+            for text in batch.column(1):
+                found = split_words(text.as_py())
+                known, base, score = end
+                # A space never begins a word, so this row meets no count when words are joined.
+                rows.append(len(words))
+                words.append(b" %d" % (number + len(rows)))
+                times.append(len(found) + 1)
+                for word, count in Counter(found).items():
                     scores = held.get(word)
                     if scores:
-                        known += 1
-                        base += scores[0]
-                        score += scores[1]
+                        known += count
+                        base += count * scores[0]
+                        score += count * scores[1]
                     else:
-                        left[word] += 1
-                # A space never begins a word, so this row meets no count when words are joined.
-                out.append((number, doc_id, trained, b" %d" % number, len(found) + 1, known, base, score))
-                out += [(number, None, None, word, times, 0, 0.0, 0.0) for word, times in left.items()]
+                        words.append(word)
+                        times.append(count)
+                here.append((known, base, score))
+            texts = np.repeat(np.arange(len(rows)), np.diff([*rows, len(words)]))
+            own = np.full(len(words), -1)
+            own[rows] = np.arange(len(rows))
+            first = pa.array(own, mask=own < 0)
+            sums = np.zeros((len(words), 3))
+            sums[rows] = np.array(here).reshape(-1, 3)
+            columns = [
+                pa.array(number + 1 + texts), batch.column(0).take(first), batch.column(2).take(first),
+                pa.array(words, pa.binary()), pa.array(times, pa.int64()),
+                pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2]),
+            ]
             names = ["text", "doc_id", "trained", "word", "tokens", "known", "base", "score"]
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
-            if out:
-                yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays(columns, names)
+            number += len(rows)
 
     def score_left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = lru_cache(2**16)(lambda word, count: (model.base(count), model.word(word, count)))
         for batch in batches:
-            text, doc_id, trained, word, tokens, known, base, total, count = batch.columns
-            rows = zip(*(c.to_pylist() for c in (word, tokens, known, base, total, count)), strict=True)
-            out = []
-            for word, times, known, base, total, count in rows:
-                if word.startswith(b" "):
-                    out.append((times, known, base, total))
-                else:
-                    scores = score(word, count or 0)
-                    out.append((0, times if count else 0, times * scores[0], times * scores[1]))
-            columns = [pa.array(c) for c in zip(*out, strict=True)] or [[]] * 4
+            text, doc_id, trained, word, *numbers, count = batch.columns
+            tokens, known, base, total = (column.to_numpy() for column in numbers)
+            is_text = trained.is_valid().to_numpy(zero_copy_only=False)
+            count = count.fill_null(0).to_numpy()
+            pairs = zip(word.to_pylist(), count.tolist(), is_text.tolist(), strict=True)
+            scores = np.array([(0.0, 0.0) if whole else score(word, n) for word, n, whole in pairs]).reshape(-1, 2)
+            columns = [
+                np.where(is_text, tokens, 0),
+                np.where(is_text, known, tokens * (count > 0)),
+                base + tokens * scores[:, 0],
+                total + tokens * scores[:, 1],
+            ]
             names = ["text", "doc_id", "trained", "tokens", "known", "base", "score"]
-            yield pa.RecordBatch.from_arrays([text, doc_id, trained, *columns], names)
+            yield pa.RecordBatch.from_arrays([text, doc_id, trained, *map(pa.array, columns)], names)
 
     here = "text long, doc_id long, trained boolean, word binary, tokens long, known long, base double, score double"
     joined = texts.mapInArrow(score_here, here).join(counts, "word", "left")

@@ -29,7 +29,7 @@ def test_all_spellings_are_summed():
         assert math.exp(found) == pytest.approx(spellings("▁" + word, pieces))
 
 
-@pytest.mark.parametrize("frequent", [0, 50, 10**6])
+@pytest.mark.parametrize("frequent", [1, 50, 10**6])
 def test_scores(odd, monkeypatch, frequent):
     monkeypatch.setattr(lattice, "FREQUENT", frequent)
     rows = odd.select("doc_id", "text").collect()
