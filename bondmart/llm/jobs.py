@@ -32,7 +32,13 @@ SHINGLE_WORDS = 4
 SHINGLE_PERCENT = 85
 
 
+#: Rows that go to Python at once. Texts are long, so Spark's ten thousand would take much memory.
+BATCH_ROWS = "1000"
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of ``root``; from then on the session passes rows to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(table_path(root, name))
 
 
