@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--warehouse", required=True)
     daily.add_argument("--landing", required=True)
     daily.add_argument("--day", required=True)
-    daily.add_argument("--limit", type=int, default=100, help="ids per day; 0 for all")
+    daily.add_argument("--limit", type=int, default=0, help="ids per day; 0 for all")
 
     back = sub.add_parser("backfill")
     back.add_argument("--warehouse", required=True)

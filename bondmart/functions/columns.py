@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bondmart.schema import COUNT_FIELDS, raw_type
+from bondmart.schema import raw_type
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -45,10 +45,6 @@ def strict_date(name: str) -> Column:
     )
 
 
-def is_count(name: str) -> bool:
-    return name in COUNT_FIELDS
-
-
 def resolve_processing_date(flow: Column, run_ts: Column, target_date: Column) -> Column:
     """The processing day of a run.
 
@@ -63,7 +59,8 @@ def resolve_processing_date(flow: Column, run_ts: Column, target_date: Column) -
             F.raise_error(F.concat(F.lit("malformed target_date: '"), target_date, F.lit("'")))
         )
     )
-    previous_day = F.date_sub(F.to_date(run_ts), 1)
+    # From epoch seconds, so the session's time zone plays no part.
+    previous_day = F.date_from_unix_date((F.floor(F.unix_seconds(run_ts) / 86400) - 1).cast("int"))
     return F.when(explicit, strict).otherwise(previous_day)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bondmart.operators.responses import is_json_object
+
 LIST_DOCUMENT = "struct<securities: struct<columns: array<string>, data: array<array<string>>>>"
 
 DEFAULT_BOARD = "TQOB"
@@ -21,12 +23,12 @@ DEFAULT_LIMIT = 100
 def securities_scan(pages: DataFrame) -> DataFrame:
     """One row per entry of every successful list page.
 
-    Pages with a status other than 200, a body that is not JSON, or no
+    Pages with a status other than 200, a body that is not one JSON object, or no
     ``securities`` block give no rows and no error. Cells are the entry's
     values as text (JSON null stays null); a null entry gives null cells.
     """
     doc = F.from_json(F.col("body"), LIST_DOCUMENT)
-    parsed = pages.where(F.col("status") == 200).select(
+    parsed = pages.where((F.col("status") == 200) & is_json_object(F.col("body"))).select(
         "list_id", "load_date", "start", doc["securities"].alias("block")
     )
     good = parsed.where(

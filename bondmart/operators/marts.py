@@ -83,9 +83,3 @@ def fct_bond_day(ods: DataFrame) -> DataFrame:
 def day_slice(ods: DataFrame, column: str, day) -> DataFrame:
     """Rows of one day by ``column`` (tradedate for the fact, load date for audits)."""
     return ods.where(F.col(column) == F.lit(day).cast("date"))
-
-
-def days_between(ods: DataFrame, column: str, start, end) -> DataFrame:
-    lo = F.lit(start).cast("date")
-    hi = F.lit(end).cast("date")
-    return ods.where(F.col(column).between(lo, hi))

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondmart.functions.columns import strict_date
-from bondmart.session import ensure_checkpoint_dir
 from bondmart.operators.marts import dim_bond, fct_bond_day, require_secid
 from bondmart.schema import FACT_COLUMNS
 
@@ -30,26 +29,14 @@ def comparable(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
-SHARED_BROADCAST_ROWS = 2_000_000
-
-
-def row_profile(
-    df: DataFrame,
-    by: str,
-    flags: dict[str, Column] | None = None,
-    broadcast_rows: int = SHARED_BROADCAST_ROWS,
-) -> DataFrame:
+def row_profile(df: DataFrame, by: str, flags: dict[str, Column] | None = None) -> DataFrame:
     """Per value of ``by``: rows, exact distinct rows (all columns, nulls equal), flag counts.
 
     ``flags`` maps an output name to a boolean condition; its count is the
     number of rows where the condition holds.
 
-    Plan: one aggregation per (key, fingerprint) over a single scan, saved
-    with a reliable checkpoint so it is computed once. Fingerprints seen more
-    than once are counted; when they are at most ``broadcast_rows`` they are
-    broadcast and only the rows carrying them are compared column by column,
-    without shuffling the other rows. Above that bound the comparison falls
-    back to a shuffle join on (key, fingerprint).
+    Rows are counted by (key, fingerprint). Only those whose fingerprint
+    occurs more than once are then compared column by column.
     """
     flags = flags or {}
     names = [c for c in df.columns if c != by]
@@ -58,17 +45,12 @@ def row_profile(
         *[comparable(df, c) for c in names],
         *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in flags.items()],
     ).withColumn("_fp", F.xxhash64(*names))
-    ensure_checkpoint_dir(df.sparkSession)
-    per_fp = (
-        keyed.groupBy(by, "_fp")
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(name).alias(name) for name in flags])
-        .checkpoint(eager=True)
+    per_fp = keyed.groupBy(by, "_fp").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(name).alias(name) for name in flags]
     )
-    shared_fp = per_fp.where(F.col("_n") > 1).select(by, "_fp")
-    n_shared = shared_fp.count()
-    candidates = F.broadcast(shared_fp) if n_shared <= broadcast_rows else shared_fp
+    repeated = per_fp.where(F.col("_n") > 1).select(by, "_fp")
     shared = (
-        keyed.join(candidates, on=[by, "_fp"], how="left_semi")
+        keyed.join(repeated, on=[by, "_fp"], how="left_semi")
         .select(by, *names)
         .distinct()
         .groupBy(by)

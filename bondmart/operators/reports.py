@@ -37,7 +37,7 @@ def yield_curve(ods: DataFrame) -> DataFrame:
         (F.col("numtrades") > 0) & F.col("matdate").isNotNull() & (F.col("secid") != F.lit(""))
     )
     years = F.floor(F.datediff("matdate", "tradedate") / F.lit(DAYS_PER_YEAR)).cast("int")
-    weighted = F.col("yieldclose").cast("decimal(10,6)") * F.col("value")
+    weighted = F.col("yieldclose").cast("decimal(16,6)") * F.col("value")
     return (
         traded.groupBy("tradedate", years.alias("years_to_maturity"))
         .agg(

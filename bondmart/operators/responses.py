@@ -18,19 +18,26 @@ from bondmart.schema import FIELD_NAMES, HISTORY_FIELDS, RAW_COLUMNS
 ACCEPTED_COLUMNS = ["resp_id", "list_id", "pos", "secid", "load_date", "fetched_at"]
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether ``body`` is one complete JSON object, with any white space around it.
+
+    The parser stops at the end of the first value, so the body is parsed inside an array,
+    which must hold it alone, and inside an object, which it must not close. An object that
+    repeats a key cannot be decoded and does not count.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    kind = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
+    closed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & kind.startswith("OBJECT") & closed, F.lit(False))
+
+
 def rejection_reason(status: Column, body: Column) -> Column:
     """``transport``, ``http_status``, ``invalid_json`` or null when the response is usable."""
-    parsed = F.try_parse_json(body)
-    trimmed = F.trim(body)
-    one_object = (
-        parsed.isNotNull()
-        & trimmed.startswith(F.lit("{"))
-        & trimmed.endswith(F.lit("}"))
-    )
     return (
         F.when(status.isNull(), F.lit("transport"))
         .when((status < 200) | (status > 299), F.lit("http_status"))
-        .when(body.isNull() | ~F.coalesce(one_object, F.lit(False)), F.lit("invalid_json"))
+        .when(~is_json_object(body), F.lit("invalid_json"))
     )
 
 

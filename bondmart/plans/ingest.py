@@ -103,7 +103,7 @@ def ingest_days(
     days: list,
     raw_path: str,
     rejects_path: str | None = None,
-    n: int | None = listing.DEFAULT_LIMIT,
+    n: int | None = None,
     board: str = listing.DEFAULT_BOARD,
     log_stats: bool = True,
 ) -> IngestResult:
@@ -149,7 +149,7 @@ def daily_ingest(
     day,
     raw_path: str,
     rejects_path: str | None = None,
-    n: int | None = listing.DEFAULT_LIMIT,
+    n: int | None = None,
     board: str = listing.DEFAULT_BOARD,
 ) -> IngestResult:
     """Ingest one day and land it as the raw partition of ``day``."""

@@ -181,7 +181,7 @@ def daily_load(
     hist: DataFrame,
     wh: Warehouse,
     day,
-    n: int | None = listing.DEFAULT_LIMIT,
+    n: int | None = None,
     board: str = listing.DEFAULT_BOARD,
 ) -> LoadReport:
     """One day end to end: ingest and land, replace its operational rows, refresh the marts."""

@@ -71,10 +71,6 @@ def raw_type(name: str) -> T.DataType:
     return _RAW_TYPES[dict(HISTORY_FIELDS)[name]]
 
 
-def ods_type(name: str) -> T.DataType:
-    return _ODS_TYPES[dict(HISTORY_FIELDS)[name]]
-
-
 EXTRA = T.MapType(T.StringType(), T.StringType(), True)
 
 # Rows of the history API as decoded, before landing.

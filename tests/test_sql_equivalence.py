@@ -52,18 +52,12 @@ def test_job_equals_sql(spark, name, job, sql, scale):
     assert_same_rows(job(spark, root), sql, root)
 
 
-@pytest.mark.parametrize("scale", ["odd"])
-def test_repeat_profile_same_without_broadcast(spark, scale):
+def test_repeat_profile_compares_whole_rows(spark):
     from bondmart.operators import quality
-    from bondmart.sources.tables import read_table
 
-    from .conftest import bag, data_dir
-
-    raw = read_table(spark, data_dir(scale), "raw_history")
-    small = quality.row_profile(raw, "load_date", broadcast_rows=10**9).collect()
-    large = quality.row_profile(raw, "load_date", broadcast_rows=0).collect()
-    assert bag(small) == bag(large)
-    assert sum(r["rows"] - r["distinct_rows"] for r in small) > 0
+    rows = [(1, "a", None), (1, "a", None), (1, "b", None), (2, None, "x"), (2, None, "x"), (2, None, None), (None, "a", "a")]
+    profile = quality.row_profile(spark.createDataFrame(rows, "day int, a string, b string"), "day")
+    assert {(r.day, r.rows, r.distinct_rows) for r in profile.collect()} >= {(1, 3, 2), (2, 3, 2)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
