@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondmart.llm.storage import settle
+from bondmart.llm.storage import settle, store
 
 #: A line goes if more than this share of its site's pages have it, on this many pages at least.
 BOILERPLATE_SHARE = 0.2
@@ -46,8 +46,8 @@ def drop_boilerplate(
     rows. Lines are counted by a 64-bit hash of host and line, within tasks first.
     """
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), page_lines(F.col("html")).alias("lines"))
-    keyed = texts.withColumn("keys", F.transform("lines", lambda line: F.xxhash64("host", line)))
-    lines = settle(keyed.select("page_id", "host", F.array_distinct("keys").alias("keys")))
+    keyed = store(texts.withColumn("keys", F.transform("lines", lambda line: F.xxhash64("host", line))))
+    lines = keyed.select("page_id", "host", F.array_distinct("keys").alias("keys"))
     totals = lines.groupBy("host").agg(F.count("*").alias("pages"))
     counts = lines.select("host", F.explode("keys").alias("key")).groupBy("host", "key").count()
     repeated = settle(

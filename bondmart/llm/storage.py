@@ -3,19 +3,34 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read on from there.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's folder for intermediate tables, within the one ``spark.checkpoint.dir`` names.
 
-    Later steps neither recompute it nor lose it with an executor. The folder is
-    the one ``spark.checkpoint.dir`` names; a temporary one is made only where a
-    session has none, which suits a single machine.
+    A temporary one is made only where a session has none, which suits a single machine.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read on from there.
+
+    Later steps neither recompute it nor lose it with an executor.
+    """
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like ``settle``, but as Parquet, so that each later step reads only its own columns."""
+    path = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
