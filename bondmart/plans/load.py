@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from bondmart.functions.columns import in_days, resolve_processing_date
 from bondmart.operators import conform, listing, marts, quality
 from bondmart.plans import ingest
-from bondmart.sinks import dimension, fact, ods
-from bondmart.sinks.storage import exists
+from bondmart.schema import ODS_SCHEMA
+from bondmart.sinks import dimension, fact, ods, touched
+from bondmart.sinks.storage import clear_day, exists
 from bondmart.sources.tables import raw_scan, read_parquet
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,11 @@ class Warehouse:
     rejects: str
     checkpoints: str
 
+    @property
+    def touched_days(self) -> str:
+        """The log of trading days that a load changed and the fact may not reflect yet."""
+        return f"{self.checkpoints}/touched_days"
+
     @classmethod
     def under(cls, root: str, **paths: str) -> "Warehouse":
         root = root.rstrip("/")
@@ -69,6 +75,12 @@ def _dates(df: DataFrame, column: str) -> list[dt.date]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
+def _trade_days(rows: DataFrame) -> dict[dt.date, set[dt.date]]:
+    """The trading days of each load date of operational rows."""
+    per_day = rows.groupBy("trade_session_date").agg(F.collect_set("tradedate"))
+    return {r[0]: set(r[1]) for r in per_day.collect()}
+
+
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_parquet(spark, wh.raw, "raw_history")
 
@@ -91,32 +103,34 @@ def ods_load(spark: SparkSession, wh: Warehouse, day) -> LoadReport:
 def replace_days(spark: SparkSession, wh: Warehouse, days) -> LoadReport:
     """Replace the operational rows of every given landing day that has raw rows.
 
-    Days without raw rows are reported and left unchanged. All loadable days
+    Days without raw rows are reported and left unchanged; a day whose raw
+    rows all lack a trading date ends up without operational rows. All days
     are conformed and written in one job. ``fact_days`` lists the trading
     days of the removed and the added rows: the fact days this load touches.
+    They are logged before anything changes, so a refresh after an
+    interrupted load still reloads them.
     """
     wanted = sorted({quality.as_date(d) for d in days})
     if not wanted:
         return LoadReport()
-    before: dict = {}
-    if exists(spark, wh.ods):
-        current = ods.read_ods(spark, wh.ods).where(in_days("trade_session_date", wanted))
-        per_day = current.groupBy("trade_session_date").agg(
-            F.collect_set("tradedate").alias("trade_days")
-        )
-        before = {r[0]: set(r[1]) for r in per_day.collect()}
     raw = read_raw(spark, wh).where(in_days("load_date", wanted))
-    written = ods.replace_days(conform.ods_conform(raw), wh.ods)
-    loaded = set(written.days)
-    empty = [d for d in wanted if d not in loaded]
+    landed = _dates(raw, "load_date")
+    empty = [d for d in wanted if d not in landed]
     for d in empty:
         log.info("no raw rows for %s; nothing loaded", d)
-    removed = set().union(*[before.get(d, set()) for d in loaded]) if loaded else set()
-    return LoadReport(
-        rows=written.rows,
-        empty_days=empty,
-        fact_days=sorted(removed | set(written.trade_days)),
-    )
+    if not landed:
+        return LoadReport(empty_days=empty)
+    rows = conform.ods_conform(raw)
+    added, removed = _trade_days(rows), {}
+    if exists(spark, wh.ods):
+        removed = _trade_days(ods.read_ods(spark, wh.ods).where(in_days("trade_session_date", landed)))
+    fact_days = set().union(*added.values(), *removed.values())
+    touched.note(spark, wh.touched_days, fact_days)
+    written = ods.replace_days(rows, wh.ods)
+    for d in landed:
+        if d not in added:
+            clear_day(spark, wh.ods, "trade_session_date", d, ODS_SCHEMA)
+    return LoadReport(rows=written.rows, empty_days=empty, fact_days=sorted(fact_days))
 
 
 def replace_load_days(spark: SparkSession, wh: Warehouse, start, end) -> LoadReport:
@@ -132,9 +146,12 @@ def calendar(start, end) -> list[dt.date]:
 
 
 def refresh_marts(spark: SparkSession, wh: Warehouse, report: LoadReport) -> LoadReport:
-    """Upsert the dimension and reload the fact days a load touched."""
+    """Upsert the dimension and reload the fact days that this load or an interrupted one touched."""
     upsert_dimension(spark, wh)
+    waiting = touched.waiting(spark, wh.touched_days)
+    report.fact_days = sorted(set(report.fact_days).union(*waiting.values()))
     report.cleared_fact_days = reload_fact_days(spark, wh, report.fact_days)
+    touched.done(spark, wh.touched_days, waiting)
     return report
 
 

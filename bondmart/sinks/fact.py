@@ -8,8 +8,6 @@ express, so such a day's partition is overwritten with an empty file.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bondmart.functions.columns import in_days
@@ -17,7 +15,7 @@ from bondmart.operators.marts import fct_bond_day
 from bondmart.operators.quality import as_date
 from bondmart.schema import FACT_COLUMNS, FACT_SCHEMA
 from bondmart.sinks.observed import observed
-from bondmart.sinks.storage import exists
+from bondmart.sinks.storage import clear_day
 from bondmart.sources.tables import read_parquet
 
 
@@ -55,14 +53,5 @@ def reload_days(spark: SparkSession, ods: DataFrame, fact_path: str, days: list)
     written = set(result().days)
     empty_days = [d for d in wanted if d not in written]
     for day in empty_days:
-        clear_day(spark, fact_path, day)
+        clear_day(spark, fact_path, "tradedate", day, FACT_SCHEMA)
     return empty_days
-
-
-def clear_day(spark: SparkSession, fact_path: str, day: dt.date) -> None:
-    """Leave trading day ``day`` of the fact with no rows."""
-    part = f"{fact_path}/tradedate={day.isoformat()}"
-    if not exists(spark, part):
-        return
-    no_rows = spark.createDataFrame([], FACT_SCHEMA).drop("tradedate")
-    no_rows.coalesce(1).write.mode("overwrite").parquet(part)

@@ -6,7 +6,10 @@ same code works on HDFS, object stores and local disks alike.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,3 +30,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def clear_day(spark: SparkSession, table: str, column: str, day: dt.date, schema: StructType) -> None:
+    """Leave the partition ``column`` = ``day`` of a Parquet table with no rows.
+
+    An overwrite driven by the data alone replaces nothing where there are no rows, so the
+    partition is overwritten with an empty file.
+    """
+    part = f"{table}/{column}={day.isoformat()}"
+    if exists(spark, part):
+        no_rows = spark.createDataFrame([], schema).drop(column)
+        no_rows.coalesce(1).write.mode("overwrite").parquet(part)

@@ -204,3 +204,36 @@ def test_dimension_upsert_collapses_repeats_on_both_sides(spark):
         ("A", "A bond", "2030-01-01", "1000.000000", "SUR", "SUR"),
         ("X", "kept", "", "1000.000000", "SUR", "SUR"),
     ]
+
+
+def stored(spark, w):
+    return [sorted(map(str, df.collect())) for df in (ods.read_ods(spark, w.ods), fact.read_fact(spark, w.fact))]
+
+
+def test_rerun_after_a_stop_between_the_two_writes(spark, wh, monkeypatch):
+    load.backfill(spark, wh, DAY, DAY)
+    # The day lands again without its late row, so that row's trading day loses all its rows.
+    raw_layer.write_raw(raw_rows(spark, GOLDEN[:-1]), wh.raw)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "refresh_marts", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load.backfill(spark, wh, DAY, DAY)
+    assert set(fact_of_day(spark, wh, LATE)) == {"D"}
+    load.backfill(spark, wh, DAY, DAY)
+    assert fact_of_day(spark, wh, LATE) == {}
+    assert fact_of_day(spark, wh, DAY) == GOLDEN_FACT
+    before = stored(spark, wh)
+    assert load.backfill(spark, wh, DAY, DAY).fact_days == [DAY]
+    assert stored(spark, wh) == before
+
+
+def test_day_without_any_trading_date_loses_its_rows(spark, wh):
+    load.backfill(spark, wh, DAY, DAY)
+    raw_layer.write_raw(raw_rows(spark, [r for r in GOLDEN if r[1] is None]), wh.raw)
+    report = load.backfill(spark, wh, DAY, DAY)
+    assert (report.rows, report.empty_days, report.cleared_fact_days) == (0, [], [LATE, DAY])
+    assert stored(spark, wh) == [[], []]
