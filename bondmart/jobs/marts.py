@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bondmart.functions.columns import resolve_processing_date
-from bondmart.operators import marts, quality, reports
+from bondmart.jobs.raw import CONFORMED_ROWS_SQL
+from bondmart.operators import conform, marts, quality, reports
 from bondmart.sources.tables import read_table
 
 SLICE_DAY = "2024-08-15"
@@ -143,6 +144,50 @@ WHERE numtrades > 0 AND matdate IS NOT NULL AND secid <> ''
 GROUP BY 1, 2
 """
 
+FACT_WITH_VALID_DIM_SQL = """
+SELECT f.*, d.shortname, d.matdate, d.facevalue, d.currencyid, d.faceunit, d.valid_from, d.valid_to
+FROM fct_prior AS f
+LEFT JOIN dim_dated AS d
+  ON d.secid = f.secid AND d.valid_from = (
+    SELECT max(v.valid_from) FROM dim_dated AS v
+    WHERE v.secid = f.secid AND v.valid_from <= f.tradedate
+      AND (v.valid_to IS NULL OR v.valid_to >= f.tradedate))
+"""
+
+MONTHLY_PRICES_SQL = f"""
+WITH days AS (
+  SELECT secid, tradedate, CAST(sum(waprice * volume) AS DOUBLE) / sum(volume) AS price,
+         min(low) AS low, max(high) AS high, sum(volume) AS volume, sum(value) AS value
+  FROM (SELECT * FROM ods_bond UNION ALL BY NAME {CONFORMED_ROWS_SQL}) AS history
+  WHERE secid <> '' AND volume > 0 GROUP BY secid, tradedate),
+months AS (
+  SELECT secid, CAST(date_trunc('month', tradedate) AS DATE) AS month, count(*) AS days,
+         arg_min(price, tradedate) AS first_price, arg_max(price, tradedate) AS last_price,
+         min(low) AS low, max(high) AS high, CAST(sum(volume) AS BIGINT) AS volume,
+         CAST(sum(value) AS DECIMAL(30,6)) AS value
+  FROM days GROUP BY 1, 2)
+SELECT secid, month, days, first_price, last_price,
+       lag(last_price) OVER (PARTITION BY secid ORDER BY month) AS prior_price,
+       low, high, volume, value
+FROM months
+"""
+
+LANDED_ROWS_SQL = "(SELECT * FROM raw_loaded UNION ALL BY NAME SELECT * FROM raw_history)"
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH conformed AS ({CONFORMED_ROWS_SQL.replace("FROM raw_history", f"FROM {LANDED_ROWS_SQL} AS landed")}),
+lost AS (SELECT trade_session_date AS day, count(*) AS n
+         FROM (SELECT * FROM conformed EXCEPT ALL SELECT * FROM ods_bond) AS a GROUP BY 1),
+extra AS (SELECT trade_session_date AS day, count(*) AS n
+          FROM (SELECT * FROM ods_bond EXCEPT ALL SELECT * FROM conformed) AS a GROUP BY 1),
+landed AS (SELECT load_date AS day, count(*) AS n, count(*) - count(TRADEDATE) AS undated
+           FROM {LANDED_ROWS_SQL} AS a GROUP BY 1),
+stored AS (SELECT trade_session_date AS day, count(*) AS n FROM ods_bond GROUP BY 1)
+SELECT day AS load_date, coalesce(landed.n, 0) AS raw_rows, coalesce(undated, 0) AS undated,
+       coalesce(stored.n, 0) AS ods_rows, coalesce(lost.n, 0) AS missing, coalesce(extra.n, 0) AS surplus
+FROM landed FULL JOIN stored USING (day) LEFT JOIN lost USING (day) LEFT JOIN extra USING (day)
+"""
+
 
 def ods_bond(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ods_bond")
@@ -246,3 +291,20 @@ def top_turnover_bonds(spark: SparkSession, root: str) -> DataFrame:
 def yield_curve(spark: SparkSession, root: str) -> DataFrame:
     """Turnover-weighted yield at close per trading day and whole years to maturity."""
     return reports.yield_curve(ods_bond(spark, root))
+
+
+def fact_with_valid_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row with the bond attributes that held on its trading day."""
+    return marts.fact_with_valid_dim(read_table(spark, root, "fct_prior"), read_table(spark, root, "dim_dated"))
+
+
+def monthly_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices and turnover per bond and month over loaded and landed history together."""
+    landed = conform.ods_conform(read_table(spark, root, "raw_history"))
+    return reports.monthly_prices(ods_bond(spark, root).unionByName(landed))
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date: rows lost, changed or loaded too often between raw layer and operational table."""
+    raw = read_table(spark, root, "raw_loaded").unionByName(read_table(spark, root, "raw_history"))
+    return quality.load_reconciliation(raw, ods_bond(spark, root))

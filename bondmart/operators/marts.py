@@ -83,3 +83,26 @@ def fct_bond_day(ods: DataFrame) -> DataFrame:
 def day_slice(ods: DataFrame, column: str, day) -> DataFrame:
     """Rows of one day by ``column`` (tradedate for the fact, load date for audits)."""
     return ods.where(F.col(column) == F.lit(day).cast("date"))
+
+
+def fact_with_valid_dim(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every fact row with the dimension version that was valid on its trading day.
+
+    A version holds from ``valid_from`` to ``valid_to``, both included, or without end. Where
+    versions overlap the latest start counts; without a valid one the attributes are null.
+    The version is chosen on the two key columns alone, so no fact row is lost or repeated.
+    """
+    attributes = [*DIM_COLUMNS[1:], "valid_from", "valid_to"]
+    held = versions.select(F.col("secid").alias("of"), F.struct(*attributes).alias("version"))
+    holds = (
+        (F.col("secid") == F.col("of"))
+        & (F.col("version.valid_from") <= F.col("tradedate"))
+        & (F.col("version.valid_to").isNull() | (F.col("version.valid_to") >= F.col("tradedate")))
+    )
+    valid = (
+        fact.select("tradedate", "secid").distinct().join(held, holds)
+        .groupBy("tradedate", "secid").agg(F.max_by("version", "version.valid_from").alias("version"))
+    )
+    return fact.join(valid, ["tradedate", "secid"], "left").select(
+        *FACT_COLUMNS, *[F.col("version")[name].alias(name) for name in attributes]
+    )

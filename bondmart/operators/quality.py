@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondmart.functions.columns import strict_date
+from bondmart.operators.conform import ods_conform
 from bondmart.operators.marts import dim_bond, fct_bond_day, require_secid
-from bondmart.schema import FACT_COLUMNS
+from bondmart.schema import FACT_COLUMNS, ODS_COLUMNS
 
 
 def comparable(df: DataFrame, name: str) -> Column:
@@ -251,3 +252,30 @@ def fact_with_dim(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return fact.join(attrs, on="secid", how="left").select(
         *FACT_COLUMNS, "shortname", "matdate", "facevalue", "currencyid", "faceunit"
     )
+
+
+def load_reconciliation(raw: DataFrame, ods: DataFrame) -> DataFrame:
+    """Per load date, how the operational rows differ from the conformed raw rows.
+
+    Both sides are compared as bags of whole rows: each distinct row is counted on either
+    side, so repeats cost one shuffled row for each task. ``missing`` raw rows never arrived,
+    ``surplus`` operational rows have no raw row of their own; a changed row is one of each.
+    """
+    sides = ods_conform(raw).withColumn("expected", F.lit(1)).unionByName(
+        ods.select(*ODS_COLUMNS).withColumn("expected", F.lit(0))
+    )
+    found = sides.groupBy(*ODS_COLUMNS).agg(
+        F.sum("expected").alias("expected"), F.sum(1 - F.col("expected")).alias("stored")
+    )
+    days = found.groupBy(F.col("trade_session_date").alias("load_date")).agg(
+        F.sum("stored").alias("ods_rows"),
+        F.sum(F.greatest(F.col("expected") - F.col("stored"), F.lit(0))).alias("missing"),
+        F.sum(F.greatest(F.col("stored") - F.col("expected"), F.lit(0))).alias("surplus"),
+    )
+    landed = raw.groupBy("load_date").agg(
+        F.count("*").alias("raw_rows"), F.count_if(F.col("TRADEDATE").isNull()).alias("undated")
+    )
+    counts = ["raw_rows", "undated", "ods_rows", "missing", "surplus"]
+    return landed.join(days, "load_date", "full").select(
+        "load_date", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts]
+    )

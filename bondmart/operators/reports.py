@@ -48,3 +48,39 @@ def yield_curve(ods: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def monthly_prices(history: DataFrame) -> DataFrame:
+    """Per bond and calendar month: first, last and prior month's last price, range and turnover.
+
+    ``history`` has operational columns. Rows without volume hold load defaults as prices and
+    do not count. A day's price is the mean of ``waprice`` weighted by volume; sums stay exact
+    decimals until the division. The month before is the bond's latest one with trades.
+    """
+    traded = history.where((F.col("secid") != F.lit("")) & (F.col("volume") > 0))
+    days = traded.groupBy("secid", "tradedate").agg(
+        F.sum(F.col("waprice") * F.col("volume")).alias("paid"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.sum("volume").alias("volume"),
+        F.sum("value").cast("decimal(30,6)").alias("value"),
+    )
+    price = F.col("paid").cast("double") / F.col("volume")
+    months = (
+        days.withColumn("price", price)
+        .groupBy("secid", F.trunc("tradedate", "month").alias("month"))
+        .agg(
+            F.count("*").alias("days"),
+            F.min_by("price", "tradedate").alias("first_price"),
+            F.max_by("price", "tradedate").alias("last_price"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.sum("volume").alias("volume"),
+            F.sum("value").cast("decimal(30,6)").alias("value"),
+        )
+    )
+    prior = F.lag("last_price").over(Window.partitionBy("secid").orderBy("month"))
+    return months.select(
+        "secid", "month", "days", "first_price", "last_price", prior.alias("prior_price"),
+        "low", "high", "volume", "value",
+    )

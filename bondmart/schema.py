@@ -107,6 +107,11 @@ DIM_SCHEMA = T.StructType(
 )
 DIM_COLUMNS: list[str] = DIM_SCHEMA.fieldNames()
 
+DATED_DIM_SCHEMA = T.StructType(
+    DIM_SCHEMA.fields
+    + [T.StructField("valid_from", T.DateType(), True), T.StructField("valid_to", T.DateType(), True)]
+)
+
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("tradedate", T.DateType(), True),
@@ -166,8 +171,10 @@ TABLES: dict[str, T.StructType] = {
     "list_responses": LIST_RESPONSES_SCHEMA,
     "hist_responses": HIST_RESPONSES_SCHEMA,
     "raw_history": RAW_SCHEMA,
+    "raw_loaded": RAW_SCHEMA,
     "ods_bond": ODS_SCHEMA,
     "dim_prior": DIM_SCHEMA,
+    "dim_dated": DATED_DIM_SCHEMA,
     "fct_prior": FACT_SCHEMA,
     "run_requests": RUN_REQUESTS_SCHEMA,
 }

@@ -18,8 +18,10 @@ TABLE_NAMES = [
     "list_responses",
     "hist_responses",
     "raw_history",
+    "raw_loaded",
     "ods_bond",
     "dim_prior",
+    "dim_dated",
     "fct_prior",
     "run_requests",
 ]
