@@ -154,6 +154,25 @@ LEFT JOIN dim_dated AS d
       AND (v.valid_to IS NULL OR v.valid_to >= f.tradedate))
 """
 
+DIM_HISTORY_SQL = """
+WITH counts AS (
+  SELECT secid, shortname, matdate, facevalue, currencyid, faceunit, tradedate, count(*) AS n
+  FROM ods_bond WHERE secid <> '' GROUP BY ALL),
+days AS (
+  SELECT * FROM counts
+  QUALIFY row_number() OVER (PARTITION BY secid, tradedate ORDER BY n DESC, shortname DESC,
+    matdate DESC NULLS LAST, facevalue DESC, currencyid DESC, faceunit DESC) = 1),
+starts AS (
+  SELECT * FROM days
+  WINDOW w AS (PARTITION BY secid ORDER BY tradedate)
+  QUALIFY lag(tradedate) OVER w IS NULL OR lag(shortname) OVER w <> shortname
+    OR lag(matdate) OVER w IS DISTINCT FROM matdate OR lag(facevalue) OVER w <> facevalue
+    OR lag(currencyid) OVER w <> currencyid OR lag(faceunit) OVER w <> faceunit)
+SELECT secid, shortname, matdate, facevalue, currencyid, faceunit, tradedate AS valid_from,
+       CAST(lead(tradedate) OVER (PARTITION BY secid ORDER BY tradedate) - 1 AS DATE) AS valid_to
+FROM starts
+"""
+
 MONTHLY_PRICES_SQL = f"""
 WITH days AS (
   SELECT secid, tradedate, CAST(sum(waprice * volume) AS DOUBLE) / sum(volume) AS price,
@@ -298,6 +317,11 @@ def fact_with_valid_dim(spark: SparkSession, root: str) -> DataFrame:
     return marts.fact_with_valid_dim(read_table(spark, root, "fct_prior"), read_table(spark, root, "dim_dated"))
 
 
+def dim_history(spark: SparkSession, root: str) -> DataFrame:
+    """The bond dimension with validity dates, from the whole operational table."""
+    return marts.dim_history(ods_bond(spark, root))
+
+
 def monthly_prices(spark: SparkSession, root: str) -> DataFrame:
     """Prices and turnover per bond and month over loaded and landed history together."""
     landed = conform.ods_conform(read_table(spark, root, "raw_history"))

@@ -8,7 +8,7 @@ shuffle than any other bond.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondmart.schema import AMOUNT_SUM, DIM_COLUMNS, FACT_COLUMNS
@@ -85,6 +85,25 @@ def day_slice(ods: DataFrame, column: str, day) -> DataFrame:
     return ods.where(F.col(column) == F.lit(day).cast("date"))
 
 
+def dim_history(ods: DataFrame) -> DataFrame:
+    """Every version of a bond's attributes with the days it held.
+
+    On each trading day the most frequent attributes count, ties going to those that sort
+    last. Neighbouring days with equal attributes are one version; it ends the day before the
+    next begins. Windows run over one row per bond and day, however often a bond trades.
+    """
+    attributes = DIM_COLUMNS[1:]
+    counts = require_secid(ods).groupBy(*DIM_COLUMNS, "tradedate").agg(F.count("*").alias("n"))
+    days = counts.groupBy("secid", "tradedate").agg(F.max(F.struct("n", F.struct(*attributes).alias("held"))).alias("most"))
+    in_order = Window.partitionBy("secid").orderBy("tradedate")
+    held = days.select("secid", "tradedate", "most.held")
+    starts = held.withColumn("before", F.lag("held").over(in_order)).where(~F.col("held").eqNullSafe(F.col("before")))
+    return starts.select(
+        "secid", "held.*", F.col("tradedate").alias("valid_from"),
+        F.date_sub(F.lead("tradedate").over(in_order), 1).alias("valid_to"),
+    )
+
+
 def fact_with_valid_dim(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Every fact row with the dimension version that was valid on its trading day.
 

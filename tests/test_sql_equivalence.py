@@ -41,6 +41,7 @@ CASES = [
     ("top_turnover_bonds", mj.top_turnover_bonds, mj.TOP_TURNOVER_SQL),
     ("yield_curve", mj.yield_curve, mj.YIELD_CURVE_SQL),
     ("fact_with_valid_dim", mj.fact_with_valid_dim, mj.FACT_WITH_VALID_DIM_SQL),
+    ("dim_history", mj.dim_history, mj.DIM_HISTORY_SQL),
     ("monthly_prices", mj.monthly_prices, mj.MONTHLY_PRICES_SQL),
     ("load_reconciliation", mj.load_reconciliation, mj.LOAD_RECONCILIATION_SQL),
 ]
