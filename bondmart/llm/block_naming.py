@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondmart.llm.storage import settle
+from bondmart.llm.storage import settle, text_hash
 
 BLOCK_CHARS = 4096
 
@@ -74,20 +74,21 @@ def name_texts(
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """For every document the copy that stays: (doc_id, keep_id, group_size, kept).
+    """For every document the copy that stays: (doc_id, keep_id, group_size, kept, text_hash).
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are equal when
     identical as they stand, null counting as empty. Of equal texts the one with the largest
     id stays, null being the smallest. Rows that repeat both id and text are one document
-    with one row; those that repeat an id with another text are documents of their own. An
-    empty table gives no rows.
+    with one row; those that repeat an id with another text are documents of their own, which
+    ``text_hash`` tells apart. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    row = F.struct(F.col("doc_id"), F.xxhash64(text).alias("digest"))
+    row = F.struct(F.col("doc_id"), text_hash().alias("text_hash"))
     named = name_texts(docs.select(row.alias("row"), text.alias("text")))
     groups = named.groupBy("blocks", "name").agg(
         F.max("row.doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     return named.join(groups, ["blocks", "name"]).select(
-        "row.doc_id", "keep_id", "group_size", F.col("row.doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+        "row.doc_id", "keep_id", "group_size", F.col("row.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        "row.text_hash",
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondmart.llm.components import connected_components
-from bondmart.llm.storage import settle
+from bondmart.llm.storage import settle, text_hash
 
 WORDS = 5
 PERCENT = 80
@@ -55,7 +55,7 @@ def needed(size: int, percent: int) -> int:
 
 
 def gram_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_grams, node, sample) for each row: equal sets have one node, empty ones null.
+    """(doc_id, text_hash, n_grams, node, sample) for each row: equal sets have one node, empty ones null.
 
     The sample holds the n-grams below ``COUNTED``, and more in order of number where those
     are too few to meet every partner. A partition gives it once for each node.
@@ -65,7 +65,7 @@ def gram_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             sizes, nodes, samples = [], [], []
-            for text in batch.column(1):
+            for text in batch.column("text"):
                 grams = word_grams(text.as_py(), words)
                 node = xxhash.xxh3_64_intdigest(grams.tobytes()) >> 1 if len(grams) else None
                 enough = len(grams) - needed(len(grams), percent) + 1
@@ -74,12 +74,12 @@ def gram_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 nodes.append(node)
                 seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(samples, pa.list_(pa.int64()))],
-                ["doc_id", "n_grams", "node", "sample"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(samples, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_grams", "node", "sample"],
             )
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
-        sets, "doc_id long, n_grams long, node long, sample array<long>"
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_hash().alias("text_hash"), "text").mapInArrow(
+        sets, "doc_id long, text_hash long, n_grams long, node long, sample array<long>"
     )
 
 
@@ -141,20 +141,21 @@ def linked_nodes(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_grams, component_id): documents that links connect share a component.
+    """Documents that links connect share a component: (doc_id, n_grams, component_id, text_hash, kept).
 
     Two documents link if their n-gram sets share ``percent`` of their union or more. The
     component is its smallest document id. ``docs`` needs ``doc_id`` and ``text``. A text
     without words links with nothing. Rows that repeat an id each get a row; null ids take
     part and come out null, with the component of what they link to. Equal sets are compared
-    once, however many documents have them. Groups beyond ``BLOCK_DOCS`` different sets are
+    once, however many documents have them. ``kept`` marks the document that stands for its
+    component, and every text without words; ``text_hash`` tells rows with one id apart. Groups beyond ``BLOCK_DOCS`` different sets are
     split, and every two blocks compared in a task of their own.
     """
     sets = settle(gram_sets(docs, words, percent))
     groups = connected_components(candidate_edges(sets, percent))
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     members = settle(
-        sets.where("sample IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        sets.where("sample IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("example"))
         .join(groups, "node").join(sizes, "root")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     )
@@ -172,9 +173,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         nodes = rows["node"].to_numpy()
         return pd.DataFrame({"node": nodes, "other": linked_nodes(nodes, list(rows["grams"]), percent)})
 
+    example = members["example"]
+    holds_example = (text_hash() == example["text_hash"]) & docs["doc_id"].eqNullSafe(example["doc_id"])
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     edges = (
-        docs.select("doc_id", "text").join(members, "doc_id")
+        docs.select("doc_id", "text").join(members, holds_example)
         .mapInArrow(grams_of, "node long, root long, block int, blocks int, grams array<long>")
         .withColumn("partner", partner)
         .groupBy("root", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b"))
@@ -182,9 +185,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
     linked = connected_components(edges).withColumnRenamed("node", "of")
     found = sets.join(linked, F.col("node") == F.col("of"), "left").select(
-        "doc_id", "n_grams", F.coalesce("root", "node").alias("class")
+        "doc_id", "n_grams", "text_hash", F.coalesce("root", "node").alias("class")
     )
-    least = found.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("least"))
+    document = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))
+    least = found.where("class IS NOT NULL").groupBy("class").agg(F.min(document).alias("least"))
     return found.join(least, "class", "left").select(
-        "doc_id", "n_grams", F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id", "n_grams", F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        "text_hash", (F.col("class").isNull() | (F.col("least") == document)).alias("kept"),
     )

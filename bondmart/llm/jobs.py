@@ -24,6 +24,7 @@ from bondmart.llm import (
     site_lines,
     url_rules,
 )
+from bondmart.llm.storage import text_hash
 from bondmart.sources.tables import table_path
 
 #: Of seven parts of the documents, dealt by a checksum of the id, the one that is not learned from.
@@ -117,8 +118,11 @@ def classify_quality(spark: SparkSession, root: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document the equal one that stays, with a checksum of its text."""
     docs = read(spark, root, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return block_naming.find_copies(docs).join(digests, "doc_id")
+    digests = docs.select(
+        F.col("doc_id").alias("of"), text_hash().alias("hash"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    ).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))
+    return block_naming.find_copies(docs).join(digests, same).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def text_hash() -> Column:
+    """What tells rows with the same ``doc_id`` apart: a hash of ``text``, null being empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -11,9 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondmart.llm import block_naming, jaccard, jobs, mixing, ngram_model
+from bondmart.llm.storage import text_hash
 from bondmart.session import fresh_dir
 
 
+def _chosen(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents that ``found`` (doc_id, text_hash, kept) keeps, each once if rows repeat."""
+    kept = found.where("kept").select(
+        F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_hash")
+    )
+    keyed = docs.withColumns(
+        {"_none": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_hash": text_hash()}
+    )
+    key = ["_none", "_id", "_hash"]
+    return keyed.join(kept, key, "left_semi").dropDuplicates(key).select(*docs.columns)
+
+
 def _copies(docs: DataFrame, times: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as ``times`` (doc_id, copies) says."""
     wanted = times.groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_of")
@@ -30,15 +43,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = block_naming.find_copies(docs).where("kept")
-    return _copies(docs, kept.withColumn("copies", F.lit(1)))
+    return _chosen(docs, block_naming.find_copies(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    found = jaccard.near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _copies(docs, kept.withColumn("copies", F.lit(1)))
+    return _chosen(docs, jaccard.near_duplicates(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

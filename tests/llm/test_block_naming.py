@@ -20,7 +20,7 @@ def test_groups_equal_texts(odd):
         wanted |= {(i, stays, len(members), i == stays) for i in members}
     found = find_copies(odd).collect()
     assert len(found) == sum(map(len, groups.values()))
-    assert {tuple(r) for r in found} == wanted
+    assert {tuple(r)[:4] for r in found} == wanted
 
 
 @pytest.mark.parametrize("size", [1, 3, 64])

@@ -41,8 +41,19 @@ def test_groups(spark, odd, monkeypatch, words, percent, block):
     more = spark.createDataFrame([(1000 + i, t, None, None, None, None) for i, t in enumerate(texts)], SCHEMA)
     docs = odd.unionByName(more)
     rows = [(r.doc_id, r.text) for r in docs.collect()]
-    found = sorted(map(tuple, jaccard.near_duplicates(docs, words, percent).collect()), key=str)
-    assert found == all_pairs(rows, words, percent)
+    found = jaccard.near_duplicates(docs, words, percent).collect()
+    assert sorted((tuple(r)[:3] for r in found), key=str) == all_pairs(rows, words, percent)
+    assert {r.doc_id for r in found if r.kept} == {r.component_id for r in found}
+
+
+def test_near_copies_that_repeat_an_id(spark):
+    base = prose(1, 100)
+    other = prose(2, 100)
+    texts = [(1, base), (1, other), (2, edited(base, [50])), (3, edited(other, [50])), (None, prose(3, 50)), (None, prose(3, 50))]
+    found = jaccard.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False)
+    ]
 
 
 def test_components(spark):
