@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bondmart.operators import listing, responses, scope
 from bondmart.plans import ingest
+from bondmart.sources import http
 from bondmart.sources.tables import read_table
 
 # Security-list entries, one row per element of every successful page's data.
@@ -260,3 +261,19 @@ def history_for_securities(
     """Each valid listed id joined with its stored history of the list's day on ``board``."""
     ids = listing.secid_extract(listing.securities_scan(list_pages(spark, root)))
     return scope.history_for_securities(ids, read_table(spark, root, "raw_history"), board)
+
+
+HISTORY_FETCH_SQL = f"""
+WITH latest AS (
+  SELECT url, fetched_at, status, body, error FROM hist_responses WHERE url IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, resp_id DESC) = 1)
+SELECT r.list_id, r.pos, r.secid, 'TQOB' AS boardid, r.load_date, r.url, l.fetched_at, l.status, l.body,
+       CASE WHEN l.url IS NULL THEN 'not stored' ELSE l.error END AS error
+FROM ({HISTORY_REQUESTS_SQL}) AS r LEFT JOIN latest AS l ON r.url = l.url
+"""
+
+
+def history_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Every history request of the stored lists, answered from the stored responses."""
+    ids = listing.secid_extract(listing.securities_scan(read_table(spark, root, "list_responses")))
+    return http.replay_responses(listing.history_requests(ids), read_table(spark, root, "hist_responses"))

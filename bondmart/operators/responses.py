@@ -10,7 +10,7 @@ built-in expressions in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondmart.schema import FIELD_NAMES, HISTORY_FIELDS, RAW_COLUMNS
@@ -49,9 +49,8 @@ def response_filter(responses: DataFrame) -> DataFrame:
 
 def accepted_blocks(responses: DataFrame) -> DataFrame:
     """Accepted responses with their parsed ``history`` header and data entries."""
-    reason = rejection_reason(F.col("status"), F.col("body"))
     doc = F.try_parse_json("body")
-    return responses.where(reason.isNull()).select(
+    return responses.where(rejection_reason(F.col("status"), F.col("body")).isNull()).select(
         *ACCEPTED_COLUMNS,
         F.try_variant_get(doc, "$.history.columns", "array<string>").alias("columns"),
         F.try_variant_get(doc, "$.history.data", "array<array<variant>>").alias("data"),
@@ -143,9 +142,8 @@ def unknown_fields() -> Column:
     return F.map_from_entries(F.filter(pairs, keep))
 
 
-def history_decode(responses: DataFrame) -> DataFrame:
-    """Typed raw history rows of every decodable entry, each by its own header."""
-    entries = decodable_entries(responses)
+def decode_entries(entries: DataFrame) -> DataFrame:
+    """Typed raw history rows of decodable entries, each by its own header."""
     fields = [
         attached_secid().alias(n) if n == "SECID" else decode_field(n, k).alias(n)
         for n, k in HISTORY_FIELDS
@@ -159,6 +157,32 @@ def history_decode(responses: DataFrame) -> DataFrame:
     )
 
 
+def history_decode(responses: DataFrame) -> DataFrame:
+    """Typed raw history rows of every decodable entry, each by its own header."""
+    return decode_entries(decodable_entries(responses))
+
+
+def judged_entries(responses: DataFrame) -> DataFrame:
+    """Every rejected response and every non-empty entry of the others, in one pass.
+
+    ``reason`` says why a response (``row_pos`` is null) or an entry was rejected; it is null
+    for entries that ``decode_entries`` takes.
+    """
+    reason = rejection_reason(F.col("status"), F.col("body"))
+    doc = F.when(reason.isNull(), F.try_parse_json("body"))
+    entries = responses.select(
+        *ACCEPTED_COLUMNS,
+        reason.alias("rejected"),
+        F.try_variant_get(doc, "$.history.columns", "array<string>").alias("columns"),
+        F.posexplode_outer(F.try_variant_get(doc, "$.history.data", "array<array<variant>>")).alias("row_pos", "row"),
+    )
+    fits = F.size("row") == F.coalesce(F.size("columns"), F.lit(0))
+    return entries.where(F.col("rejected").isNotNull() | (F.size("row") > 0)).select(
+        *ACCEPTED_COLUMNS, "columns", "row_pos", "row",
+        F.coalesce("rejected", F.when(~fits, F.lit("row_length"))).alias("reason"),
+    )
+
+
 def secid_attach(responses: DataFrame) -> DataFrame:
     """Each decoded entry's requested id and the id it is stored under."""
     entries = decodable_entries(responses)
@@ -179,43 +203,38 @@ def to_raw_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*RAW_COLUMNS)
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """For each requested entry (list_id, pos), the attempt fetched last (ties: larger id).
+def latest_attempts(responses: DataFrame) -> DataFrame:
+    """``resp_id`` of each requested entry's (list_id, pos) last attempt (ties: the larger id).
 
-    ``row_number() == 1`` is planned as a group limit, so each partition
-    forwards at most one attempt per entry to the shuffle.
+    Only the narrow columns are aggregated; no body is shuffled to find the last attempt.
     """
-    order = Window.partitionBy("list_id", "pos").orderBy(
-        F.col("fetched_at").desc(), F.col("resp_id").desc()
-    )
-    return (
-        responses.withColumn("_attempt", F.row_number().over(order))
-        .where(F.col("_attempt") == 1)
-        .drop("_attempt")
-    )
+    last = F.max(F.struct("fetched_at", "resp_id")).alias("last")
+    return responses.groupBy("list_id", "pos").agg(last).select("list_id", "pos", "last.resp_id")
 
 
-def rows_per_response(responses: DataFrame) -> DataFrame:
-    """Decoded row count of every accepted response that yields at least one row."""
-    return (
-        decodable_entries(responses)
-        .groupBy("resp_id")
-        .agg(F.count(F.lit(1)).alias("decoded_rows"))
-    )
+def decoded_rows(status: Column, body: Column) -> Column:
+    """How many entries of a response decode; null when it is rejected."""
+    doc = F.when(rejection_reason(status, body).isNull(), F.try_parse_json(body))
+    columns = F.try_variant_get(doc, "$.history.columns", "array<string>")
+    data = F.try_variant_get(doc, "$.history.data", "array<array<variant>>")
+    fitting = F.filter(data, lambda row: (F.size(row) > 0) & (F.size(row) == F.size(columns)))
+    return F.when(doc.isNotNull(), F.coalesce(F.size(fitting), F.lit(0)))
 
 
 def request_outcomes(responses: DataFrame) -> DataFrame:
-    """Per requested day, how each request finally ended: rows, no rows, or why rejected."""
-    latest = latest_responses(responses)
-    rows = rows_per_response(latest)
-    reason = rejection_reason(F.col("status"), F.col("body"))
+    """Per requested day, how each request finally ended: rows, no rows, or why rejected.
+
+    Each response is judged where it is read, so that only its outcome is shuffled.
+    """
+    status, body = F.col("status"), F.col("body")
     outcome = F.coalesce(
-        reason,
-        F.when(F.col("decoded_rows") > 0, F.lit("rows")).otherwise(F.lit("no_rows")),
+        rejection_reason(status, body),
+        F.when(decoded_rows(status, body) > 0, F.lit("rows")).otherwise(F.lit("no_rows")),
     )
+    last = F.max(F.struct("fetched_at", "resp_id", "load_date", outcome.alias("outcome"))).alias("last")
     return (
-        latest.join(rows, on="resp_id", how="left")
-        .groupBy("load_date", outcome.alias("outcome"))
+        responses.groupBy("list_id", "pos").agg(last)
+        .groupBy("last.load_date", "last.outcome")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
 

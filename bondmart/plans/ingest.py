@@ -13,77 +13,74 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bondmart.functions.columns import in_days
 from bondmart.operators import listing, responses
 from bondmart.operators.quality import as_date
 from bondmart.schema import RAW_COLUMNS
+from bondmart.session import ensure_checkpoint_dir
 from bondmart.sinks import raw_layer
+from bondmart.sinks.storage import clear_day
 
 log = logging.getLogger(__name__)
 
-REJECT_COLUMNS = ["resp_id", "list_id", "pos", "secid", "load_date", "row_pos", "reason"]
-
-
-def selected_ids(pages: DataFrame, n: int | None) -> DataFrame:
-    ids = listing.secid_extract(listing.securities_scan(pages))
-    return listing.first_n_securities(ids, n)
+REJECTS_SCHEMA = (
+    StructType().add("resp_id", "long").add("list_id", "long").add("pos", "integer").add("secid", "string")
+    .add("load_date", "date").add("row_pos", "integer").add("reason", "string")
+)
 
 
 def chosen_responses(hist: DataFrame, selected: DataFrame) -> DataFrame:
-    """The last attempt of every selected entry (matched on list_id and pos)."""
-    latest = responses.latest_responses(hist)
-    return latest.join(selected.select("list_id", "pos"), on=["list_id", "pos"], how="left_semi")
+    """The last attempt of every selected entry (matched on list_id and pos).
+
+    Entries are selected and attempts compared on narrow columns; bodies are read last.
+    """
+    attempts = hist.select("list_id", "pos", "fetched_at", "resp_id")
+    wanted = attempts.join(selected.select("list_id", "pos"), ["list_id", "pos"], "left_semi")
+    return hist.join(responses.latest_attempts(wanted).select("resp_id"), "resp_id", "left_semi")
 
 
 def fetch_stats(pages: DataFrame, hist: DataFrame, n: int | None = listing.DEFAULT_LIMIT) -> DataFrame:
     """Per load date: entries listed, valid ids, selected ids, requests with rows, rows."""
     scan = listing.securities_scan(pages)
-    ids = listing.secid_extract(scan)
-    selected = listing.first_n_securities(ids, n)
-    latest = responses.latest_responses(hist)
-    rows = responses.rows_per_response(latest)
-    per_entry = selected.join(latest.select("list_id", "pos", "resp_id"), ["list_id", "pos"], "left")
-    per_entry = per_entry.join(rows, on="resp_id", how="left")
-    outcome = per_entry.groupBy("load_date").agg(
+    selected = listing.first_n_securities(listing.secid_extract(scan), n)
+    rows = responses.decoded_rows(F.col("status"), F.col("body")).alias("decoded_rows")
+    return day_stats(scan, selected, chosen_responses(hist, selected).select("list_id", "pos", rows))
+
+
+def day_stats(scan: DataFrame, selected: DataFrame, decoded: DataFrame) -> DataFrame:
+    """``fetch_stats`` from list entries, selected ids and (list_id, pos, decoded_rows)."""
+    outcome = selected.join(decoded, ["list_id", "pos"], "left").groupBy("load_date").agg(
         F.count(F.lit(1)).alias("selected"),
         F.count_if(F.col("decoded_rows") > 0).alias("requests_with_rows"),
-        F.coalesce(F.sum("decoded_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.sum("decoded_rows").cast("long").alias("total_rows"),
     )
     listed = scan.groupBy("load_date").agg(F.count(F.lit(1)).alias("listed"))
-    valid = ids.groupBy("load_date").agg(F.count(F.lit(1)).alias("valid_ids"))
-    zero = F.lit(0).cast("bigint")
+    valid = listing.secid_extract(scan).groupBy("load_date").agg(F.count(F.lit(1)).alias("valid_ids"))
+    counts = ["valid_ids", "selected", "requests_with_rows", "total_rows"]
     return (
         listed.join(valid, "load_date", "left")
         .join(outcome, "load_date", "left")
-        .select(
-            "load_date",
-            "listed",
-            F.coalesce("valid_ids", zero).alias("valid_ids"),
-            F.coalesce("selected", zero).alias("selected"),
-            F.coalesce("requests_with_rows", zero).alias("requests_with_rows"),
-            F.coalesce("total_rows", zero).alias("total_rows"),
-        )
+        .select("load_date", "listed", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts])
     )
 
 
-def rejects(chosen: DataFrame) -> DataFrame:
-    """Rejected responses and wrong-length rows of the chosen attempts, with reasons."""
-    reason = responses.rejection_reason(F.col("status"), F.col("body"))
-    bad_responses = chosen.where(reason.isNotNull()).select(
-        "resp_id", "list_id", "pos", "secid", "load_date",
-        F.lit(None).cast("int").alias("row_pos"), reason.alias("reason"),
-    )
-    bad_rows = responses.history_row_rejects(chosen).select(
-        "resp_id",
-        F.lit(None).cast("bigint").alias("list_id"),
-        F.lit(None).cast("int").alias("pos"),
-        "secid",
-        "load_date",
-        "row_pos",
-        F.lit("row_length").alias("reason"),
-    )
-    return bad_responses.unionByName(bad_rows).select(*REJECT_COLUMNS)
+def rejects(scan: DataFrame, entries: DataFrame) -> DataFrame:
+    """Listed entries without an id, rejected responses and rows of the wrong length, with reasons."""
+    unlisted = listing.list_entry_rejects(scan)
+    unusable = entries.where("reason IS NOT NULL")
+    return unusable.unionByName(unlisted, allowMissingColumns=True).select(*REJECTS_SCHEMA.fieldNames())
+
+
+def write_rejects(rows: DataFrame, path: str, days: list) -> None:
+    """Replace the rejects of every day in ``days``, also where none are left."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(path)
+    found = {r[0] for r in rows.select("load_date").distinct().collect()}
+    for day in days:
+        if day not in found:
+            clear_day(spark, path, "load_date", day, REJECTS_SCHEMA)
 
 
 @dataclass
@@ -111,31 +108,30 @@ def ingest_days(
 
     Per day: the first ``n`` valid listed ids (all when ``n`` is None), the
     last attempt of each, decoded and landed; each day's rejects replace
-    that day's partition of ``rejects_path``. Fails when a day has no successful list page. Days
+    that day's partition of ``rejects_path``. Lists and bodies are parsed once
+    and rows, rejects and statistics taken from the stored result. Fails when a day has no successful list page. Days
     that decode to no rows are reported empty and their partitions are not
     touched.
     """
     wanted = sorted({as_date(d) for d in days})
     day_pages = pages.where(in_days("load_date", wanted))
     day_hist = hist.where(in_days("load_date", wanted))
-    listed = {r[0] for r in listing.securities_scan(day_pages).select("load_date").distinct().collect()}
+    ensure_checkpoint_dir(pages.sparkSession)
+    scan = listing.securities_scan(day_pages).checkpoint()
+    listed = {r[0] for r in scan.select("load_date").distinct().collect()}
     unlisted = [d for d in wanted if d not in listed]
     if unlisted:
         raise RuntimeError(f"no successful security list for {unlisted}")
-    selected = selected_ids(day_pages, n)
+    selected = listing.first_n_securities(listing.secid_extract(scan), n)
     chosen = chosen_responses(day_hist.where(F.col("boardid") == F.lit(board)), selected)
+    entries = responses.judged_entries(chosen).checkpoint()
     if rejects_path:
-        (
-            rejects(chosen)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date")
-            .parquet(rejects_path)
-        )
-    rows = responses.history_decode(chosen).select(*RAW_COLUMNS)
-    written = raw_layer.write_raw(rows, raw_path)
+        write_rejects(rejects(scan, entries), rejects_path, wanted)
+    good = entries.where("reason IS NULL")
+    written = raw_layer.write_raw(responses.decode_entries(good).select(*RAW_COLUMNS), raw_path)
     if log_stats:
-        for s in fetch_stats(day_pages, day_hist, n).collect():
+        decoded = good.groupBy("list_id", "pos").agg(F.count(F.lit(1)).alias("decoded_rows"))
+        for s in day_stats(scan, selected, decoded).collect():
             log.info("fetch stats %s", s.asDict())
     empty = [d for d in wanted if d not in set(written.days)]
     for d in empty:

@@ -8,20 +8,18 @@ Spark may recompute a partition and repeat its requests, so the responses
 are written once with ``store_responses`` and every later step decodes them
 from storage.
 
-The transport is injected: ``HttpTransport`` calls the API; ``ArchiveTransport``
-replays an archive of earlier responses (written by ``archive_responses``), so
-ingest can be re-run without touching the API; tests can pass any object with
-the same ``get`` method.
+The transport is injected: ``HttpTransport`` calls the API, and tests can pass any
+object with the same ``get`` method. ``replay_responses`` answers requests from earlier
+responses, so ingest can be re-run without touching the API.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmart.schema import HIST_RESPONSES_SCHEMA
@@ -59,14 +57,8 @@ def fetch_responses(
     transport_factory: Callable[[], object] = HttpTransport,
     concurrency: int = 4,
     board: str = "TQOB",
-    cluster_by: Column | None = None,
 ) -> DataFrame:
-    """Issue one GET per request row; at most ``concurrency`` partitions fetch at once.
-
-    ``cluster_by`` (optional) hash-partitions the requests on an expression and
-    sorts each partition by it, so a transport that serves requests from
-    keyed storage (``ArchiveTransport``) meets each key once per task.
-    """
+    """Issue one GET per request row; at most ``concurrency`` partitions fetch at once."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
@@ -93,11 +85,7 @@ def fetch_responses(
             yield frame
 
     requests_df = requests_df.select("list_id", "pos", "secid", "load_date", "url")
-    if cluster_by is None:
-        spread = requests_df.repartition(concurrency)
-    else:
-        spread = requests_df.repartition(concurrency, cluster_by).sortWithinPartitions(cluster_by)
-    return spread.mapInPandas(fetch, FETCHED)
+    return requests_df.repartition(concurrency).mapInPandas(fetch, FETCHED)
 
 
 def store_responses(fetched: DataFrame, path: str) -> None:
@@ -108,86 +96,17 @@ def store_responses(fetched: DataFrame, path: str) -> None:
     ).partitionBy("load_date").parquet(path)
 
 
-ARCHIVE_BUCKET_CHARS = 2
-
-
-def url_bucket(url: Column, chars: int = ARCHIVE_BUCKET_CHARS) -> Column:
-    """The archive bucket of a URL: the first ``chars`` hex digits of its SHA-256."""
-    return F.substring(F.sha2(url, 256), 1, chars)
-
-
-def python_url_bucket(url: str, chars: int = ARCHIVE_BUCKET_CHARS) -> str:
-    """``url_bucket`` computed in Python, for lookups inside a task."""
-    return hashlib.sha256(url.encode("utf-8")).hexdigest()[:chars]
-
-
-def archive_responses(
-    stored: DataFrame, path: str, bucket_chars: int = ARCHIVE_BUCKET_CHARS
-) -> None:
-    """Write the latest stored attempt of every URL as a replay archive.
+def replay_responses(requests_df: DataFrame, stored: DataFrame, board: str = "TQOB") -> DataFrame:
+    """Answer every request with the latest stored attempt of its URL instead of the API.
 
-    The archive is partitioned by ``url_bucket`` (16 ** ``bucket_chars``
-    buckets), so a replay reads one bucket at a time; raise ``bucket_chars``
-    until one bucket fits comfortably in a task's memory. Picking the latest
-    attempt is a window per URL, and a URL is one (bond, board, day), so no
-    group is large.
+    The latest attempt is found on narrow columns and bodies are joined last. A request whose
+    URL was never stored answers like a failed transfer, with the error ``not stored``.
     """
-    latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("resp_id").desc())
-    (
-        stored.where(F.col("url").isNotNull())
-        .withColumn("_attempt", F.row_number().over(latest))
-        .where(F.col("_attempt") == 1)
-        .select(
-            url_bucket(F.col("url"), bucket_chars).alias("bucket"), "url", "status", "body", "error"
-        )
-        .hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(path)
+    last = F.max(F.struct("fetched_at", "resp_id")).alias("last")
+    latest = stored.where("url IS NOT NULL").groupBy("url").agg(last).select("last.resp_id")
+    answers = stored.join(latest, "resp_id", "left_semi").select("url", "fetched_at", "status", "body", "error")
+    found = answers.withColumn("found", F.lit(True))
+    return requests_df.join(found, "url", "left").select(
+        "list_id", "pos", "secid", F.lit(board).alias("boardid"), "load_date", "url", "fetched_at", "status", "body",
+        F.when(F.col("found"), F.col("error")).otherwise(F.lit("not stored")).alias("error"),
     )
-
-
-class ArchiveTransport:
-    """Replays responses from an archive written by ``archive_responses``.
-
-    It keeps the responses of one bucket in memory and loads the next bucket
-    when a URL falls outside it, so requests clustered by ``url_bucket``
-    (``fetch_responses(..., cluster_by=url_bucket(F.col("url")))``) read each
-    bucket once. A URL absent from the archive answers like a failed transfer.
-    """
-
-    def __init__(self, path: str, bucket_chars: int = ARCHIVE_BUCKET_CHARS):
-        self.path = path.rstrip("/")
-        self.bucket_chars = bucket_chars
-        self._bucket: str | None = None
-        self._responses: dict[str, tuple[int | None, str | None, str | None]] = {}
-
-    def get(self, url: str) -> tuple[int | None, str | None, str | None]:
-        bucket = python_url_bucket(url, self.bucket_chars)
-        if bucket != self._bucket:
-            self._responses = self._load(bucket)
-            self._bucket = bucket
-        hit = self._responses.get(url)
-        if hit is None:
-            return None, None, "not in archive"
-        return hit
-
-    def _load(self, bucket: str) -> dict[str, tuple[int | None, str | None, str | None]]:
-        import pyarrow.dataset as ds
-        import pyarrow.fs as pafs
-
-        folder = f"{self.path}/bucket={bucket}"
-        if folder.startswith("file:") and not folder.startswith("file://"):
-            folder = "file://" + folder[len("file:"):]
-        if "://" in folder:
-            fs, local = pafs.FileSystem.from_uri(folder)
-        else:
-            fs, local = pafs.LocalFileSystem(), folder
-        if fs.get_file_info(local).type == pafs.FileType.NotFound:
-            return {}
-        table = ds.dataset(local, filesystem=fs, format="parquet").to_table(
-            columns=["url", "status", "body", "error"]
-        )
-        return {
-            row["url"]: (row["status"], row["body"], row["error"]) for row in table.to_pylist()
-        }

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from bondmart.operators import listing, responses
 from bondmart.schema import HIST_RESPONSES_SCHEMA, LIST_RESPONSES_SCHEMA
 from bondmart.session import fresh_dir
@@ -50,7 +48,7 @@ def test_fetch_store_and_decode(spark):
     assert [(r.SECID, str(r.CLOSE)) for r in rows] == [("A", "99.500000")]
 
 
-def test_archive_replay_serves_latest_attempt_per_url(spark):
+def test_replay_serves_latest_attempt_per_url(spark):
     ids = spark.createDataFrame(
         [(1, 0, "A", DAY), (1, 1, "B", DAY), (1, 2, "A", DAY), (1, 3, "C", DAY)],
         "list_id bigint, pos int, secid string, load_date date",
@@ -67,25 +65,11 @@ def test_archive_replay_serves_latest_attempt_per_url(spark):
         ],
         HIST_RESPONSES_SCHEMA,
     )
-    path = f"{fresh_dir(spark, 'test-archive')}/archive"
-    http.archive_responses(stored, path, bucket_chars=1)
-    got = http.fetch_responses(
-        reqs,
-        lambda: http.ArchiveTransport(path, bucket_chars=1),
-        concurrency=2,
-        cluster_by=http.url_bucket(F.col("url"), 1),
-    )
+    got = http.replay_responses(reqs, stored)
     rows = sorted((r.pos, r.secid, r.status, r.body, r.error) for r in got.collect())
     assert rows == [
         (0, "A", 200, "{}", None),
         (1, "B", None, None, "read timed out"),
         (2, "A", 200, "{}", None),
-        (3, "C", None, None, "not in archive"),
+        (3, "C", None, None, "not stored"),
     ]
-
-
-def test_url_bucket_is_the_same_in_spark_and_python(spark):
-    urls = ["https://h/a.json?from=2025-08-04", "ZB0000001R ", "Облигация \"1\""]
-    df = spark.createDataFrame([(u,) for u in urls], "url string")
-    got = {r.url: r.b for r in df.select("url", http.url_bucket(F.col("url"), 3).alias("b")).collect()}
-    assert got == {u: http.python_url_bucket(u, 3) for u in urls}

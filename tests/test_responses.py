@@ -234,12 +234,13 @@ def test_secid_extract_and_rejects_match_python(spark, scale):
         (rj.drop_empty_rows, rj.NON_EMPTY_ENTRIES_SQL),
         (rj.history_row_rejects, rj.ROW_LENGTH_REJECTS_SQL),
         (rj.request_outcomes, rj.REQUEST_OUTCOMES_SQL),
+        (rj.history_fetch, rj.HISTORY_FETCH_SQL),
         (rj.fetch_stats, rj.FETCH_STATS_SQL),
         (rj.listing_spans, rj.LISTING_SPANS_SQL),
     ],
     ids=["secid_extract", "list_entry_rejects", "first_n", "history_requests", "response_filter",
          "securities_scan", "drop_empty_rows", "history_row_rejects", "request_outcomes",
-         "fetch_stats", "listing_spans"],
+         "history_fetch", "fetch_stats", "listing_spans"],
 )
 def test_list_jobs_equal_sql(spark, scale, job, sql):
     root = data_dir(scale)
