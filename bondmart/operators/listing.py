@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondmart.operators.responses import is_json_object
+from bondmart.operators.responses import with_document
 
 LIST_DOCUMENT = "struct<securities: struct<columns: array<string>, data: array<array<string>>>>"
 
@@ -28,7 +28,7 @@ def securities_scan(pages: DataFrame) -> DataFrame:
     values as text (JSON null stays null); a null entry gives null cells.
     """
     doc = F.from_json(F.col("body"), LIST_DOCUMENT)
-    parsed = pages.where((F.col("status") == 200) & is_json_object(F.col("body"))).select(
+    parsed = with_document(pages.where(F.col("status") == 200)).where("document IS NOT NULL").select(
         "list_id", "load_date", "start", doc["securities"].alias("block")
     )
     good = parsed.where(

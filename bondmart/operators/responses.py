@@ -18,60 +18,70 @@ from bondmart.schema import FIELD_NAMES, HISTORY_FIELDS, RAW_COLUMNS
 ACCEPTED_COLUMNS = ["resp_id", "list_id", "pos", "secid", "load_date", "fetched_at"]
 
 
-def is_json_object(body: Column) -> Column:
-    """Whether ``body`` is one complete JSON object, with any white space around it.
+def sole_object(listed: Column, closed: Column) -> Column:
+    """The one JSON object that a body holds, with any white space around it, else null.
 
-    The parser stops at the end of the first value, so the body is parsed inside an array,
-    which must hold it alone, and inside an object, which it must not close. An object that
-    repeats a key cannot be decoded and does not count.
+    The parser stops at the end of the first value, so the body is parsed inside an array
+    (``listed``), which must hold it alone, and inside an object (``closed``), which it must
+    not close. An object that repeats a key cannot be decoded and does not count.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    kind = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
-    closed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
-    return F.coalesce(alone & kind.startswith("OBJECT") & closed, F.lit(False))
+    item = F.get(listed, F.lit(0))
+    is_object = F.try_variant_get(item, "$", "map<string,variant>").isNotNull()
+    return F.when((F.size(listed) == 1) & closed & is_object, item)
 
 
-def rejection_reason(status: Column, body: Column) -> Column:
-    """``transport``, ``http_status``, ``invalid_json`` or null when the response is usable."""
-    return (
+def with_document(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``document``, the JSON object in ``body``; null unless it is exactly one.
+
+    The parsed array is a column of its own, so that the body is not parsed for each use.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    closed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))).isNotNull()
+    parsed = rows.withColumns({"_listed": F.try_variant_get(listed, "$", "array<variant>"), "_closed": closed})
+    return parsed.withColumn("document", sole_object(F.col("_listed"), F.col("_closed"))).drop("_listed", "_closed")
+
+
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """``responses`` with the reason they are rejected for, or their ``history`` header and data.
+
+    ``reason`` is ``transport``, ``http_status``, ``invalid_json`` or null when the response
+    is usable; ``columns`` and ``data`` are null otherwise.
+    """
+    status = F.col("status")
+    reason = (
         F.when(status.isNull(), F.lit("transport"))
         .when((status < 200) | (status > 299), F.lit("http_status"))
-        .when(~is_json_object(body), F.lit("invalid_json"))
+        .when(F.col("document").isNull(), F.lit("invalid_json"))
     )
+    usable = F.when(status.between(200, 299), F.col("document"))
+    return with_document(responses).withColumns({
+        "reason": reason,
+        "columns": F.try_variant_get(usable, "$.history.columns", "array<string>"),
+        "data": F.try_variant_get(usable, "$.history.data", "array<array<variant>>"),
+    }).drop("document")
 
 
 def response_filter(responses: DataFrame) -> DataFrame:
     """Every response classified: accepted, or rejected with a fixed reason."""
-    reason = rejection_reason(F.col("status"), F.col("body"))
-    return responses.select("resp_id", reason.isNull().alias("accepted"), reason.alias("reason"))
-
-
-def accepted_blocks(responses: DataFrame) -> DataFrame:
-    """Accepted responses with their parsed ``history`` header and data entries."""
-    doc = F.try_parse_json("body")
-    return responses.where(rejection_reason(F.col("status"), F.col("body")).isNull()).select(
-        *ACCEPTED_COLUMNS,
-        F.try_variant_get(doc, "$.history.columns", "array<string>").alias("columns"),
-        F.try_variant_get(doc, "$.history.data", "array<array<variant>>").alias("data"),
-    )
+    return judged_responses(responses).select("resp_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def history_entries(responses: DataFrame) -> DataFrame:
-    """One row per element of ``history.data`` of accepted responses, with its size."""
-    blocks = accepted_blocks(responses)
-    entries = blocks.select(
-        *ACCEPTED_COLUMNS,
-        "columns",
-        F.posexplode("data").alias("row_pos", "row"),
+    """One row per element of ``history.data`` of accepted responses, with its size.
+
+    Rejected responses have no elements. They leave after the explode, as a filter before it
+    would parse every body once more.
+    """
+    entries = judged_responses(responses).select(
+        *ACCEPTED_COLUMNS, "columns", F.posexplode_outer("data").alias("row_pos", "row")
     )
-    return entries.select(
+    return entries.where("row_pos IS NOT NULL").select(
         *ACCEPTED_COLUMNS,
         "columns",
-        F.col("row_pos").cast("int").alias("row_pos"),
+        "row_pos",
         "row",
-        F.size("row").cast("int").alias("n_cells"),
-        F.coalesce(F.size("columns"), F.lit(0)).cast("int").alias("n_columns"),
+        F.size("row").alias("n_cells"),
+        F.coalesce(F.size("columns"), F.lit(0)).alias("n_columns"),
     )
 
 
@@ -168,16 +178,13 @@ def judged_entries(responses: DataFrame) -> DataFrame:
     ``reason`` says why a response (``row_pos`` is null) or an entry was rejected; it is null
     for entries that ``decode_entries`` takes.
     """
-    reason = rejection_reason(F.col("status"), F.col("body"))
-    doc = F.when(reason.isNull(), F.try_parse_json("body"))
-    entries = responses.select(
-        *ACCEPTED_COLUMNS,
-        reason.alias("rejected"),
-        F.try_variant_get(doc, "$.history.columns", "array<string>").alias("columns"),
-        F.posexplode_outer(F.try_variant_get(doc, "$.history.data", "array<array<variant>>")).alias("row_pos", "row"),
+    entries = judged_responses(responses).select(
+        *ACCEPTED_COLUMNS, F.col("reason").alias("rejected"), "columns",
+        F.posexplode_outer("data").alias("row_pos", "row"),
     )
     fits = F.size("row") == F.coalesce(F.size("columns"), F.lit(0))
-    return entries.where(F.col("rejected").isNotNull() | (F.size("row") > 0)).select(
+    kept = (F.col("row_pos").isNull() & F.col("rejected").isNotNull()) | (F.size("row") > 0)
+    return entries.where(kept).select(
         *ACCEPTED_COLUMNS, "columns", "row_pos", "row",
         F.coalesce("rejected", F.when(~fits, F.lit("row_length"))).alias("reason"),
     )
@@ -212,13 +219,11 @@ def latest_attempts(responses: DataFrame) -> DataFrame:
     return responses.groupBy("list_id", "pos").agg(last).select("list_id", "pos", "last.resp_id")
 
 
-def decoded_rows(status: Column, body: Column) -> Column:
-    """How many entries of a response decode; null when it is rejected."""
-    doc = F.when(rejection_reason(status, body).isNull(), F.try_parse_json(body))
-    columns = F.try_variant_get(doc, "$.history.columns", "array<string>")
-    data = F.try_variant_get(doc, "$.history.data", "array<array<variant>>")
-    fitting = F.filter(data, lambda row: (F.size(row) > 0) & (F.size(row) == F.size(columns)))
-    return F.when(doc.isNotNull(), F.coalesce(F.size(fitting), F.lit(0)))
+def decoded_rows() -> Column:
+    """How many entries of a judged response decode: those as long as its header, if it has one."""
+    sizes = F.transform("data", F.size)
+    others = F.array_remove(sizes, F.nullif(F.size("columns"), F.lit(0)))
+    return F.coalesce(F.size(sizes) - F.size(others), F.lit(0))
 
 
 def request_outcomes(responses: DataFrame) -> DataFrame:
@@ -226,14 +231,12 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
     Each response is judged where it is read, so that only its outcome is shuffled.
     """
-    status, body = F.col("status"), F.col("body")
-    outcome = F.coalesce(
-        rejection_reason(status, body),
-        F.when(decoded_rows(status, body) > 0, F.lit("rows")).otherwise(F.lit("no_rows")),
+    ended = F.coalesce("reason", F.when(decoded_rows() > 0, F.lit("rows")).otherwise(F.lit("no_rows")))
+    judged = judged_responses(responses).select(
+        "list_id", "pos", F.struct("fetched_at", "resp_id", "load_date", ended.alias("outcome")).alias("attempt")
     )
-    last = F.max(F.struct("fetched_at", "resp_id", "load_date", outcome.alias("outcome"))).alias("last")
     return (
-        responses.groupBy("list_id", "pos").agg(last)
+        judged.groupBy("list_id", "pos").agg(F.max("attempt").alias("last"))
         .groupBy("last.load_date", "last.outcome")
         .agg(F.count(F.lit(1)).alias("requests"))
     )

@@ -45,8 +45,9 @@ def fetch_stats(pages: DataFrame, hist: DataFrame, n: int | None = listing.DEFAU
     """Per load date: entries listed, valid ids, selected ids, requests with rows, rows."""
     scan = listing.securities_scan(pages)
     selected = listing.first_n_securities(listing.secid_extract(scan), n)
-    rows = responses.decoded_rows(F.col("status"), F.col("body")).alias("decoded_rows")
-    return day_stats(scan, selected, chosen_responses(hist, selected).select("list_id", "pos", rows))
+    chosen = responses.judged_responses(chosen_responses(hist, selected))
+    decoded = chosen.select("list_id", "pos", responses.decoded_rows().alias("decoded_rows"))
+    return day_stats(scan, selected, decoded)
 
 
 def day_stats(scan: DataFrame, selected: DataFrame, decoded: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bondmart.functions.columns import resolve_processing_date
 from bondmart.operators.reports import yield_curve
-from bondmart.operators.responses import is_json_object
+from bondmart.operators.responses import with_document
 
 BODIES = {
     '{"a": 1}': True,
@@ -37,7 +37,7 @@ BODIES = {
 
 def test_one_complete_object(spark):
     rows = spark.createDataFrame([(body,) for body in BODIES], "body string")
-    found = {r.body: r.good for r in rows.select("body", is_json_object(F.col("body")).alias("good")).collect()}
+    found = {r.body: r.good for r in with_document(rows).selectExpr("body", "document IS NOT NULL AS good").collect()}
     assert found == BODIES
 
 
