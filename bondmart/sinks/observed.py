@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -36,10 +37,12 @@ def observed(rows: DataFrame, label: str, day_col: str, trade_col: str | None =
     def result() -> Written:
         try:
             got = seen.get
-        except Exception:
-            # Adaptive execution removes the plan of an input it finds empty,
-            # metrics node included, so no metrics means no rows were written.
-            return Written()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+                raise
+            # Adaptive execution removes the plan of an input it finds empty, metrics
+            # node included, which leaves nothing to convert. Counting the rows confirms it.
+            got = rows.agg(*metrics).first().asDict()
         return Written(
             rows=int(got.get("rows", 0) or 0),
             days=sorted(got.get("days") or []),
