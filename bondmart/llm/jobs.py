@@ -108,10 +108,14 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def toxic_ids(labels: DataFrame) -> DataFrame:
+    return labels.where("toxic = 1").select("doc_id")
+
+
 def classify_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is kept."""
-    docs = read(spark, root, "documents")
-    model = ngram_model.fit_quality(docs, trusted_ids(read(spark, root, "labels")))
+    docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    model = ngram_model.fit_quality(docs, trusted_ids(labels), toxic_ids(labels))
     return ngram_model.judge_documents(docs, model)
 
 

@@ -36,9 +36,10 @@ def _copies(docs: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose perplexity is usual for trusted text of their language."""
-    trusted = jobs.trusted_ids(jobs.read(spark, sf_dir, "labels"))
-    return ngram_model.keep_fluent(docs, ngram_model.fit_quality(docs, trusted))
+    """Documents without insults whose perplexity is usual for trusted text of their language."""
+    labels = jobs.read(spark, sf_dir, "labels")
+    model = ngram_model.fit_quality(docs, jobs.trusted_ids(labels), jobs.toxic_ids(labels))
+    return ngram_model.keep_fluent(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
