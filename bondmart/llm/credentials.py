@@ -1,6 +1,6 @@
-"""Finding credentials in text with one pass over its bytes.
+"""Finding credentials in text.
 
-All rules run as a single automaton. It says which rules a text can satisfy, and only
+All rules run as a single automaton, in one pass over the bytes. It says which rules a text can satisfy, and only
 those are then matched as ordinary expressions, which gives the exact places.
 """
 
