@@ -16,12 +16,14 @@ from bondmart.llm import (
     block_naming,
     credentials,
     jaccard,
+    language_codes,
     lattice,
     mixing,
     ngram_model,
     packing,
     quality_rules,
     site_lines,
+    token_alignment,
     url_rules,
 )
 from bondmart.llm.storage import text_hash
@@ -29,6 +31,8 @@ from bondmart.sources.tables import table_path
 
 #: Of seven parts of the documents, dealt by a checksum of the id, the one that is not learned from.
 HELD_OUT = 2
+#: Of four parts, the one that languages are not learned from.
+LANGUAGE_HELD_OUT = 2
 SHINGLE_WORDS = 4
 SHINGLE_PERCENT = 85
 
@@ -138,3 +142,16 @@ def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """A verdict for every page's URL, and the rule that gave it."""
     return url_rules.judge_urls(read(spark, root, "pages"))
+
+
+def tell_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language by its text, learned from three in four of those with a known one."""
+    docs = read(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == LANGUAGE_HELD_OUT, F.lit(False))
+    told = language_codes.tell_languages(docs, language_codes.fit_languages(docs, ~held_out))
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align_tokens(read(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
