@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ SPACE = "▁"
 #: A space before another blank or the end, where the next word's tokens depend on what is around them.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Words, and tokens in windows, that a task remembers before it starts anew.
-WORDS_HELD = 1 << 20
-TOKENS_HELD = 1 << 22
+WORDS_HELD = 1 << 18
+TOKENS_HELD = 1 << 20
 #: Every task holds the counts of pairs that make up more than one in so many of all links,
 #: which are fewer than that; all others are joined.
 FREQUENT = 1_000_000
@@ -57,15 +58,31 @@ class TwoTokenizers:
             for i, name in enumerate(names)
         ]
         self.spelled_a = self.bytes.spelled
+        self.starts_a, self.starts_b = (
+            np.array([token.startswith(b" ") for token in spelled]) for spelled in (self.spelled_a, self.spelled_b)
+        )
         self.known: dict[str, tuple[bytes, bytes]] = {}
         self.unlike: set[str] = set()
 
     def _learn(self, words: list[str]) -> None:
-        for word, b in zip(words, self.pieces.encode(words, num_threads=1), strict=True):
-            a, spelled = self.bytes.encode_plain(" " + word), f" {word}".encode()
-            self.known[word] = array("H", a).tobytes(), array("H", b).tobytes()
-            if not b"".join([self.spelled_a[i] for i in a]) == spelled == b"".join([self.spelled_b[i] for i in b]):
-                self.unlike.add(word)
+        """Encode all ``words`` as one text, and divide the ids where a token begins with a space."""
+        text = " ".join(words)
+        a, b = self.bytes.encode_plain(" " + text), self.pieces.encode(text)
+        spelled = f" {text}".encode()
+        exact = b"".join([self.spelled_a[i] for i in a]) == spelled == b"".join([self.spelled_b[i] for i in b])
+        if len(words) == 1:
+            self.known[text] = array("H", a).tobytes(), array("H", b).tobytes()
+            if not exact:
+                self.unlike.add(text)
+        elif exact:
+            parts = []
+            for ids, starts in ((a, self.starts_a), (b, self.starts_b)):
+                cuts, held = (2 * np.flatnonzero(starts[ids])).tolist(), array("H", ids).tobytes()
+                parts.append([held[i:j] for i, j in pairwise([*cuts, len(held)])])
+            self.known.update(zip(words, zip(*parts, strict=True), strict=True))
+        else:
+            for word in words:
+                self._learn([word])
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
         """Ids of a space and ``text``; none if either tokenizer's tokens do not spell just that.
@@ -94,75 +111,82 @@ class TwoTokenizers:
         return found
 
 
-def token_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of both there are up to each byte at which tokens of both end."""
-    place = {end: i for i, end in enumerate(ends_b, 1)}
-    return [(i, place[end]) for i, end in enumerate(ends_a, 1) if end in place]
-
-
-def group_links(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> list[int]:
-    """The pairs of tokens that share a byte. The ends are those of ``a`` and ``b``, from one start."""
-    links, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
+def align_window(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[int], list[str]]:
+    """The pairs of tokens that share a byte, and the groups: parts in which tokens of both end together."""
+    links, groups = [], []
+    i = j = from_i = from_j = 0
+    # How much further the current token of ``a`` goes than that of ``b``.
+    ahead = sizes_a[a[0]] - sizes_b[b[0]]
+    while True:
         links.append(a[i] * IDS + b[j])
-        step = ends_a[i] - ends_b[j]
-        i += step <= 0
-        j += step >= 0
-    return links
+        if ahead == 0:
+            i, j = i + 1, j + 1
+            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
+            if i == len(a):
+                return links, groups
+            from_i, from_j = i, j
+            ahead = sizes_a[a[i]] - sizes_b[b[j]]
+        elif ahead < 0:
+            i += 1
+            ahead += sizes_a[a[i]]
+        else:
+            j += 1
+            ahead -= sizes_b[b[j]]
 
 
 class Windows:
     """Numbers for the windows seen so far, with the alignment of each."""
 
-    def __init__(self, spelled_a: list[bytes], spelled_b: list[bytes]):
-        self.sizes_a = np.array([len(s) for s in spelled_a])
-        self.sizes_b = np.array([len(s) for s in spelled_b])
-        self.spaced = np.array([s.startswith(b" ") for s in spelled_a])
+    def __init__(self, both: TwoTokenizers):
+        self.lengths_a, self.lengths_b = [len(t) for t in both.spelled_a], [len(t) for t in both.spelled_b]
+        self.sizes_a, self.sizes_b = np.array(self.lengths_a), np.array(self.lengths_b)
+        self.starts = both.starts_a
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[tuple[bytes, bytes], int] = {}
         self.groups: list[int] = []
-        self.links: list[list[int]] = []
+        self.links: list[bytes] = []
         self.written: list[str] = []
         self.tokens = 0
 
     def _align(self, window: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, "<u2") for ids in window)
-        ends_a, ends_b = self.sizes_a[a].cumsum().tolist(), self.sizes_b[b].cumsum().tolist()
-        a, b = a.tolist(), b.tolist()
-        written, i, j = [], 0, 0
-        cuts = token_groups(ends_a, ends_b)
-        for to_i, to_j in cuts:
-            written.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-            i, j = to_i, to_j
-        self.groups.append(len(cuts))
-        self.links.append(group_links(a, b, ends_a, ends_b))
-        self.written.append(";".join(written))
+        a, b = (memoryview(ids).cast("H").tolist() for ids in window)
+        links, groups = align_window(a, b, self.lengths_a, self.lengths_b)
+        self.groups.append(len(groups))
+        self.links.append(array("q", links).tobytes())
+        self.written.append(";".join(groups))
         self.tokens += len(a) + len(b)
         return self.numbers.setdefault(window, len(self.numbers))
 
     def divide(self, a: bytes, b: bytes) -> list[int]:
         """The numbers of a text's windows, in order."""
+        if not a:
+            return []
         ids_a, ids_b = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
         ends_a, ends_b = self.sizes_a[ids_a].cumsum(), self.sizes_b[ids_b].cumsum()
-        if not len(ends_a):
-            return []
         is_end = np.zeros(ends_a[-1] + 1, dtype=bool)
         is_end[ends_b] = True
-        cuts_a = np.flatnonzero(is_end[ends_a] & np.append(self.spaced[ids_a[1:]], True)) + 1
+        cuts_a = np.flatnonzero(is_end[ends_a] & np.append(self.starts[ids_a[1:]], True)) + 1
         is_end[:] = False
         is_end[ends_a[cuts_a - 1]] = True
         cuts_b = np.flatnonzero(is_end[ends_b]) + 1
-        to_a, to_b, i, j, found = (2 * cuts_a).tolist(), (2 * cuts_b).tolist(), 0, 0, []
-        numbers = self.numbers
-        for to_i, to_j in zip(to_a, to_b, strict=True):
+        i, j, found, numbers = 0, 0, [], self.numbers
+        for to_i, to_j in zip((2 * cuts_a).tolist(), (2 * cuts_b).tolist(), strict=True):
             window = a[i:to_i], b[j:to_j]
             number = numbers.get(window)
             found.append(self._align(window) if number is None else number)
             i, j = to_i, to_j
         return found
 
+    def pairs(self, numbers: slice | list[int]) -> np.ndarray:
+        """The linked pairs of some windows, one after the other."""
+        some = self.links[numbers] if isinstance(numbers, slice) else [self.links[i] for i in numbers]
+        return np.frombuffer(b"".join(some), np.int64)
+
+    def sizes(self, numbers: slice) -> list[int]:
+        return [len(links) // 8 for links in self.links[numbers]]
+
 
 def _record(rows: list[tuple], schema: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
@@ -176,16 +200,16 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = TwoTokenizers(tokenizer_dir)
-        windows = Windows(both.spelled_a, both.spelled_b)
+        windows = Windows(both)
         seen, row = [], TaskContext.get().partitionId() << 33
 
         def counts() -> pa.RecordBatch:
             times = np.bincount(np.concatenate([np.zeros(0, np.int64), *seen]), minlength=len(windows.links))
-            sizes = [len(links) for links in windows.links]
-            pairs = np.array([pair for links in windows.links for pair in links], dtype=np.int64)
-            pairs, place = np.unique(pairs, return_inverse=True)
-            links = np.bincount(place, np.repeat(times, sizes), minlength=len(pairs)).astype(np.int64)
-            return _record([(None,) * 6 + pair for pair in zip(pairs.tolist(), links.tolist(), strict=True)], ENCODED)
+            pairs, place = np.unique(windows.pairs(slice(None)), return_inverse=True)
+            links = np.bincount(place, np.repeat(times, windows.sizes(slice(None))), minlength=len(pairs)).astype(np.int64)
+            nothing = _record([], ENCODED)
+            empty = [pa.nulls(len(pairs), kind) for kind in nothing.schema.types[:6]]
+            return pa.RecordBatch.from_arrays([*empty, pa.array(pairs), pa.array(links)], nothing.schema.names)
 
         for batch in batches:
             rows = []
@@ -236,7 +260,7 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document with what is known here, and one for each rare pair in it."""
         both = TwoTokenizers(tokenizer_dir)
-        windows = Windows(both.spelled_a, both.spelled_b)
+        windows = Windows(both)
         frequent = np.concatenate([held.value, [[-1, 0, 0]]])
         sums = np.zeros((0, 4), dtype=np.int64)
         for batch in batches:
@@ -245,20 +269,20 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
                 windows.clear()
                 sums = sums[:0]
             found = [np.array(windows.divide(a, b), dtype=np.int64) for a, b in zip(*columns[4:], strict=True)]
-            new = windows.links[len(sums) :]
-            if new:
-                links = np.array([pair for links in new for pair in links])
+            new = slice(len(sums), None)
+            links = windows.pairs(new)
+            if len(links):
                 place = np.searchsorted(frequent[:-1, 0], links)
                 known = frequent[place, 0] == links
                 values = np.stack([np.ones(len(links), np.int64), *(frequent[place, 1:] * known[:, None]).T[::-1], ~known], axis=1)
-                starts = np.cumsum([0] + [len(links) for links in new[:-1]])
+                starts = np.cumsum([0, *windows.sizes(new)[:-1]])
                 sums = np.concatenate([sums, np.add.reduceat(values, starts)])
             rows = []
             for row, doc_id, n_groups, digest, a, b, own in zip(*columns, found, strict=True):
                 links, best, count, rare = sums[own].sum(axis=0).tolist()
                 rows.append((row, doc_id, len(a) // 2, len(b) // 2, n_groups, links, best, count, digest, None, None))
                 if rare:
-                    pairs = np.concatenate([windows.links[i] for i in own[sums[own, 3] > 0]])
+                    pairs = windows.pairs(own[sums[own, 3] > 0].tolist())
                     pairs = pairs[frequent[np.searchsorted(frequent[:-1, 0], pairs), 0] != pairs]
                     for pair, times in zip(*np.unique(pairs, return_counts=True), strict=True):
                         rows.append((row, *[None] * 5, 0, 0, None, int(pair), int(times)))
