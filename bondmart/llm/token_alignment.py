@@ -29,15 +29,17 @@ SPACE = "▁"
 #: A space before another blank or the end, where the next word's tokens depend on what is around them.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Words, and tokens in windows, that a task remembers before it starts anew.
-WORDS_HELD = 1 << 18
-TOKENS_HELD = 1 << 20
+WORDS_HELD = 1 << 19
+TOKENS_HELD = 1 << 21
 #: Every task holds the counts of pairs that make up more than one in so many of all links,
 #: which are fewer than that; all others are joined.
 FREQUENT = 1_000_000
-#: A pair of ids is one number; both vocabularies have fewer ids.
-IDS = 1 << 16
+#: A pair of ids is one 32-bit number: pieces have fewer ids than this, byte-level tokens at most twice as many.
+IDS = 1 << 15
 
-ENCODED = "row long, doc_id long, n_groups long, groups_sha256 string, a binary, b binary, pair long, links long"
+ENCODED = (
+    "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, linked binary, pair long, links long"
+)
 LINKED = (
     "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
     "groups_sha256 string, pair long, links long"
@@ -154,7 +156,7 @@ class Windows:
         a, b = (memoryview(ids).cast("H").tolist() for ids in window)
         links, groups = align_window(a, b, self.lengths_a, self.lengths_b)
         self.groups.append(len(groups))
-        self.links.append(array("q", links).tobytes())
+        self.links.append(array("I", links).tobytes())
         self.written.append(";".join(groups))
         self.tokens += len(a) + len(b)
         return self.numbers.setdefault(window, len(self.numbers))
@@ -179,14 +181,6 @@ class Windows:
             i, j = to_i, to_j
         return found
 
-    def pairs(self, numbers: slice | list[int]) -> np.ndarray:
-        """The linked pairs of some windows, one after the other."""
-        some = self.links[numbers] if isinstance(numbers, slice) else [self.links[i] for i in numbers]
-        return np.frombuffer(b"".join(some), np.int64)
-
-    def sizes(self, numbers: slice) -> list[int]:
-        return [len(links) // 8 for links in self.links[numbers]]
-
 
 def _record(rows: list[tuple], schema: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
@@ -196,7 +190,7 @@ def _record(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """A row for each document with both sequences of ids, and rows that count linked pairs of ids."""
+    """A row for each document with the pairs of ids linked in it, and rows that count the pairs."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = TwoTokenizers(tokenizer_dir)
@@ -205,11 +199,12 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
         def counts() -> pa.RecordBatch:
             times = np.bincount(np.concatenate([np.zeros(0, np.int64), *seen]), minlength=len(windows.links))
-            pairs, place = np.unique(windows.pairs(slice(None)), return_inverse=True)
-            links = np.bincount(place, np.repeat(times, windows.sizes(slice(None))), minlength=len(pairs)).astype(np.int64)
+            pairs, place = np.unique(np.frombuffer(b"".join(windows.links), "<u4"), return_inverse=True)
+            sizes = [len(links) // 4 for links in windows.links]
+            links = np.bincount(place, np.repeat(times, sizes), minlength=len(pairs)).astype(np.int64)
             nothing = _record([], ENCODED)
-            empty = [pa.nulls(len(pairs), kind) for kind in nothing.schema.types[:6]]
-            return pa.RecordBatch.from_arrays([*empty, pa.array(pairs), pa.array(links)], nothing.schema.names)
+            empty = [pa.nulls(len(pairs), kind) for kind in nothing.schema.types[:7]]
+            return pa.RecordBatch.from_arrays([*empty, pa.array(pairs.astype(np.int64)), pa.array(links)], nothing.schema.names)
 
         for batch in batches:
             rows = []
@@ -218,7 +213,8 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
                 found = windows.divide(a, b)
                 written = ";".join([windows.written[i] for i in found])
                 digest = hashlib.sha256(written.encode()).hexdigest() if found else ""
-                rows.append((row, doc_id, sum([windows.groups[i] for i in found]), digest, a, b, None, None))
+                groups, links = sum([windows.groups[i] for i in found]), b"".join([windows.links[i] for i in found])
+                rows.append((row, doc_id, len(a) // 2, len(b) // 2, groups, digest, links, None, None))
                 row += 1
                 seen.append(np.array(found, dtype=np.int64))
                 if windows.tokens > TOKENS_HELD:
@@ -259,36 +255,21 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document with what is known here, and one for each rare pair in it."""
-        both = TwoTokenizers(tokenizer_dir)
-        windows = Windows(both)
-        frequent = np.concatenate([held.value, [[-1, 0, 0]]])
-        sums = np.zeros((0, 4), dtype=np.int64)
+        pairs, counts, best = np.concatenate([held.value, [[np.iinfo(np.int64).max, 0, 0]]]).T.copy()
         for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in range(6)]
-            if windows.tokens > TOKENS_HELD:
-                windows.clear()
-                sums = sums[:0]
-            found = [np.array(windows.divide(a, b), dtype=np.int64) for a, b in zip(*columns[4:], strict=True)]
-            new = slice(len(sums), None)
-            links = windows.pairs(new)
-            if len(links):
-                place = np.searchsorted(frequent[:-1, 0], links)
-                known = frequent[place, 0] == links
-                values = np.stack([np.ones(len(links), np.int64), *(frequent[place, 1:] * known[:, None]).T[::-1], ~known], axis=1)
-                starts = np.cumsum([0, *windows.sizes(new)[:-1]])
-                sums = np.concatenate([sums, np.add.reduceat(values, starts)])
             rows = []
-            for row, doc_id, n_groups, digest, a, b, own in zip(*columns, found, strict=True):
-                links, best, count, rare = sums[own].sum(axis=0).tolist()
-                rows.append((row, doc_id, len(a) // 2, len(b) // 2, n_groups, links, best, count, digest, None, None))
-                if rare:
-                    pairs = windows.pairs(own[sums[own, 3] > 0].tolist())
-                    pairs = pairs[frequent[np.searchsorted(frequent[:-1, 0], pairs), 0] != pairs]
-                    for pair, times in zip(*np.unique(pairs, return_counts=True), strict=True):
+            for row, doc_id, n_a, n_b, n_groups, digest, linked in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = np.frombuffer(linked, "<u4").astype(np.int64)
+                place = np.searchsorted(pairs, found)
+                known = pairs[place] == found
+                n_best, count = int(best[place[known]].sum()), int(counts[place[known]].sum())
+                rows.append((row, doc_id, n_a, n_b, n_groups, len(found), n_best, count, digest, None, None))
+                if not known.all():
+                    for pair, times in zip(*np.unique(found[~known], return_counts=True), strict=True):
                         rows.append((row, *[None] * 5, 0, 0, None, int(pair), int(times)))
             yield _record(rows, LINKED)
 
-    texts = encoded.where("row IS NOT NULL").select("row", "doc_id", "n_groups", "groups_sha256", "a", "b")
+    texts = encoded.where("row IS NOT NULL").drop("pair", "links")
     linked = texts.mapInArrow(link, LINKED).join(pairs, "pair", "left")
     numbers = ["n_a", "n_b", "n_groups", "n_links"]
 

@@ -1,9 +1,9 @@
 """Security lists: pages of the exchange's bond list -> listed ids -> history requests.
 
 A list page is ``{"securities": {"columns": [...], "data": [[...], ...]}}``.
-Pages are decoded with a declared schema by ``from_json`` (JVM side), one
-page per row, and exploded into one row per entry carrying its position in
-the day's list (the page's ``start`` plus the entry's index).
+Each page is parsed once under a declared schema, and exploded into one row
+per entry carrying its position in the day's list (the page's ``start`` plus
+the entry's index).
 """
 
 from __future__ import annotations
@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondmart.operators.responses import with_document
-
-LIST_DOCUMENT = "struct<securities: struct<columns: array<string>, data: array<array<string>>>>"
+from bondmart.functions.documents import cell_text, table_block
 
 DEFAULT_BOARD = "TQOB"
 DEFAULT_HOST = "https://iss.exchange.example"
@@ -25,12 +23,10 @@ def securities_scan(pages: DataFrame) -> DataFrame:
 
     Pages with a status other than 200, a body that is not one JSON object, or no
     ``securities`` block give no rows and no error. Cells are the entry's
-    values as text (JSON null stays null); a null entry gives null cells.
+    values as text, numbers as written (JSON null stays null); a null entry gives null cells.
     """
-    doc = F.from_json(F.col("body"), LIST_DOCUMENT)
-    parsed = with_document(pages.where(F.col("status") == 200)).where("document IS NOT NULL").select(
-        "list_id", "load_date", "start", doc["securities"].alias("block")
-    )
+    block = table_block(F.col("body"), "securities")["securities"].alias("block")
+    parsed = pages.where(F.col("status") == 200).select("list_id", "load_date", "start", block)
     good = parsed.where(
         F.col("block").isNotNull()
         & F.col("block.columns").isNotNull()
@@ -48,7 +44,7 @@ def securities_scan(pages: DataFrame) -> DataFrame:
         "load_date",
         (F.col("start") + F.col("index")).cast("int").alias("pos"),
         "columns",
-        "cells",
+        F.transform("cells", cell_text).alias("cells"),
     )
 
 

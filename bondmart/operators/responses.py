@@ -1,46 +1,24 @@
 """History responses -> accepted/rejected responses -> typed raw history rows.
 
-A response body is ``{"history": {"columns": [...], "data": [[...], ...]}}``.
-Bodies are parsed once into Spark's ``VARIANT`` type, which keeps every JSON
-number exactly (as a decimal or integer) and its JSON type, so a row can be
-decoded by its own header, numbers convert exactly to the declared decimal
-and integer types, and the type of every cell can be profiled, all with
-built-in expressions in the JVM.
+A response body is ``{"history": {"columns": [...], "data": [[...], ...]}}``. Each body is
+parsed once, and its cells keep the text they have in the document. So a row can be decoded by
+its own header, numbers convert exactly to the declared decimal and integer types or not at
+all, and the type of every cell can be profiled, with built-in expressions in the JVM.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondmart.schema import FIELD_NAMES, HISTORY_FIELDS, RAW_COLUMNS
+from bondmart.functions.documents import cell_text, exact_number, is_number, table_block
+from bondmart.schema import FIELD_NAMES, HISTORY_FIELDS, NUMBER_FIELDS, RAW_COLUMNS, raw_type
 
 ACCEPTED_COLUMNS = ["resp_id", "list_id", "pos", "secid", "load_date", "fetched_at"]
 
 
-def sole_object(listed: Column, closed: Column) -> Column:
-    """The one JSON object that a body holds, with any white space around it, else null.
-
-    The parser stops at the end of the first value, so the body is parsed inside an array
-    (``listed``), which must hold it alone, and inside an object (``closed``), which it must
-    not close. An object that repeats a key cannot be decoded and does not count.
-    """
-    item = F.get(listed, F.lit(0))
-    is_object = F.try_variant_get(item, "$", "map<string,variant>").isNotNull()
-    return F.when((F.size(listed) == 1) & closed & is_object, item)
-
-
-def with_document(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``document``, the JSON object in ``body``; null unless it is exactly one.
-
-    The parsed array is a column of its own, so that the body is not parsed for each use.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    closed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))).isNotNull()
-    parsed = rows.withColumns({"_listed": F.try_variant_get(listed, "$", "array<variant>"), "_closed": closed})
-    return parsed.withColumn("document", sole_object(F.col("_listed"), F.col("_closed"))).drop("_listed", "_closed")
-
-
 def judged_responses(responses: DataFrame) -> DataFrame:
     """``responses`` with the reason they are rejected for, or their ``history`` header and data.
 
@@ -53,11 +31,12 @@ def judged_responses(responses: DataFrame) -> DataFrame:
         .when((status < 200) | (status > 299), F.lit("http_status"))
         .when(F.col("document").isNull(), F.lit("invalid_json"))
     )
-    usable = F.when(status.between(200, 299), F.col("document"))
-    return with_document(responses).withColumns({
+    document = F.when(status.between(200, 299), table_block(F.col("body"), "history"))
+    # The parsed document is a column of its own, so that the body is not parsed for each use.
+    return responses.withColumn("document", document).withColumns({
         "reason": reason,
-        "columns": F.try_variant_get(usable, "$.history.columns", "array<string>"),
-        "data": F.try_variant_get(usable, "$.history.data", "array<array<variant>>"),
+        "columns": F.col("document.history.columns"),
+        "data": F.col("document.history.data"),
     }).drop("document")
 
 
@@ -113,20 +92,19 @@ def cell(name: str) -> Column:
     return F.get(F.col("row"), F.array_position(F.col("columns"), F.lit(name)) - 1)
 
 
-def cell_text(value: Column) -> Column:
-    """A cell as text: JSON strings unchanged, numbers and booleans as their JSON text."""
-    return F.variant_get(value, "$", "string")
-
-
 def decode_field(name: str, kind: str) -> Column:
     value = cell(name)
-    if kind == "count":
-        return F.try_variant_get(value, "$", "bigint")
-    if kind == "price":
-        return F.try_variant_get(value, "$", "decimal(20,6)")
+    if kind in ("count", "price"):
+        return exact_number(value, raw_type(name).simpleString())
     return cell_text(value)
 
 
+def unfit_number() -> Column:
+    """Whether a numeric field of the entry holds a value that its type cannot hold exactly."""
+    unfit = [cell(n).isNotNull() & exact_number(cell(n), raw_type(n).simpleString()).isNull() for n in NUMBER_FIELDS]
+    return reduce(Column.__or__, unfit)
+
+
 def attached_secid() -> Column:
     """The row's own ``SECID`` when the header has one (even if null), else the requested id."""
     return F.when(F.array_contains("columns", "SECID"), cell_text(cell("SECID"))).otherwise(
@@ -175,8 +153,9 @@ def history_decode(responses: DataFrame) -> DataFrame:
 def judged_entries(responses: DataFrame) -> DataFrame:
     """Every rejected response and every non-empty entry of the others, in one pass.
 
-    ``reason`` says why a response (``row_pos`` is null) or an entry was rejected; it is null
-    for entries that ``decode_entries`` takes.
+    ``reason`` says why a response (``row_pos`` is null) or an entry was rejected: a row is
+    not as long as its header (``row_length``), or a number has more digits than its field
+    holds (``unfit_number``) and would be changed on landing. It is null for the other entries.
     """
     entries = judged_responses(responses).select(
         *ACCEPTED_COLUMNS, F.col("reason").alias("rejected"), "columns",
@@ -186,7 +165,7 @@ def judged_entries(responses: DataFrame) -> DataFrame:
     kept = (F.col("row_pos").isNull() & F.col("rejected").isNotNull()) | (F.size("row") > 0)
     return entries.where(kept).select(
         *ACCEPTED_COLUMNS, "columns", "row_pos", "row",
-        F.coalesce("rejected", F.when(~fits, F.lit("row_length"))).alias("reason"),
+        F.coalesce("rejected", F.when(~fits, F.lit("row_length")).when(unfit_number(), F.lit("unfit_number"))).alias("reason"),
     )
 
 
@@ -243,16 +222,12 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def cell_type_rank(value: Column) -> Column:
-    """1 for an integer, 2 for another number, 3 for anything else; null for JSON null."""
-    kind = F.schema_of_variant(value)
+    """1 for a number without fraction or exponent, 2 for another, 3 for anything else; null for JSON null."""
     return (
-        F.when(kind == F.lit("VOID"), F.lit(None).cast("int"))
-        .when(kind == F.lit("BIGINT"), F.lit(1))
-        .when(
-            kind.startswith("DECIMAL") | (kind == F.lit("DOUBLE")) | (kind == F.lit("FLOAT")),
-            F.lit(2),
-        )
-        .otherwise(F.lit(3))
+        F.when(value.isNull(), F.lit(None).cast("int"))
+        .when(~is_number(value), F.lit(3))
+        .when(value.rlike("[.eE]"), F.lit(2))
+        .otherwise(F.lit(1))
     )
 
 

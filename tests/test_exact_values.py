@@ -12,13 +12,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondmart.functions.columns import resolve_processing_date
+from bondmart.functions.documents import table_block
+from bondmart.operators import listing, responses
 from bondmart.operators.reports import yield_curve
-from bondmart.operators.responses import with_document
+from bondmart.plans import ingest
+from bondmart.schema import HIST_RESPONSES_SCHEMA
 
 BODIES = {
     '{"a": 1}': True,
     '\n {"a": [1, {"b": 2}]}\r\n\t': True,
     "{}": True,
+    '{"a": 1, "a": 2}': True,
+    '{"a": "1, 2] x", "b": -0.5e+3}': True,
+    '{"a": 01}': False,
+    '{"a": 1.}': False,
+    "{'a': 1}": False,
+    '{"a": NaN}': False,
     '{"a": 1} {}': False,
     '{"a": 1}, {}': False,
     '{"a": 1} trailing': False,
@@ -37,8 +46,50 @@ BODIES = {
 
 def test_one_complete_object(spark):
     rows = spark.createDataFrame([(body,) for body in BODIES], "body string")
-    found = {r.body: r.good for r in with_document(rows).selectExpr("body", "document IS NOT NULL AS good").collect()}
-    assert found == BODIES
+    document = table_block(F.col("body"), "history")
+    assert {r.body: r.good for r in rows.select("body", document.isNotNull().alias("good")).collect()} == BODIES
+
+
+def history_response(spark, data: str, columns: str = '"VALUE", "NUMTRADES", "TRADINGSESSION", "NOTE"'):
+    body = f'{{"history": {{"columns": [{columns}], "data": [{data}]}}}}'
+    row = (1, 0, "A", "TQOB", dt.date(2024, 7, 1), "u", dt.datetime(2024, 7, 1), 200, body, None, 1)
+    return spark.createDataFrame([row], HIST_RESPONSES_SCHEMA)
+
+
+def test_cells_keep_their_text(spark):
+    data = '[12345678.9, 7, 1.0, 2.50], [1.5e3, 1e2, 3, 1E-2], [null, 3.0, true, [1.50, "x"]], [99999999999999.999999, 1, "", "1.0"]'
+    rows = responses.history_decode(history_response(spark, data)).orderBy("row_pos").collect()
+    assert [r["VALUE"] for r in rows] == [Decimal("12345678.9"), Decimal(1500), None, Decimal("99999999999999.999999")]
+    assert [r["NUMTRADES"] for r in rows] == [7, 100, 3, 1]
+    assert [r["TRADINGSESSION"] for r in rows] == ["1.0", "3", "true", ""]
+    assert [r["extra"]["NOTE"] for r in rows] == ["2.50", "1E-2", '[1.50,"x"]', "1.0"]
+
+
+def test_numbers_that_do_not_fit_are_rejected(spark):
+    data = "[123456789012345.5, 1, null, 0], [1, 1.7, null, 0], [1.23456789, 1, null, 0], [1, 9223372036854775808, null, 0], [1, 1, null, 0]"
+    judged = responses.judged_entries(history_response(spark, data)).orderBy("row_pos").collect()
+    assert [r["reason"] for r in judged] == ["unfit_number"] * 4 + [None]
+
+
+def test_unfit_numbers_reach_the_rejects_of_a_day(spark, tmp_path):
+    day = dt.date(2024, 7, 1)
+    listed = '{"securities": {"columns": ["N", "SECID"], "data": [[1.10, "A"], [12345678.9, 7]]}}'
+    pages = spark.createDataFrame([(1, day, 0, 200, listed)], "list_id long, load_date date, start int, status int, body string")
+    assert [r["cells"] for r in listing.securities_scan(pages).orderBy("pos").collect()] == [["1.10", "A"], ["12345678.9", "7"]]
+    hist = history_response(spark, "[1.23456789, 1, null, 0], [1, 1, null, 0]")
+    landed = ingest.ingest_days(pages, hist, [day], str(tmp_path / "raw"), str(tmp_path / "rejects"))
+    assert landed.rows == 1
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).where("resp_id IS NOT NULL").collect()
+    assert [(r["row_pos"], r["reason"]) for r in rejects] == [(0, "unfit_number")]
+
+
+@pytest.mark.parametrize(
+    ("values", "kind"),
+    [("12345678901234567890", "BIGINT"), ("1, 2.0", "DOUBLE"), ("1, 1e2", "DOUBLE"), ("null", "VARCHAR"), ('1, "1"', "VARCHAR")],
+)
+def test_types_by_how_numbers_are_written(spark, values, kind):
+    data = ", ".join(f"[{value}]" for value in values.split(", "))
+    assert responses.schema_infer(history_response(spark, data, '"X"')).first()["type"] == kind
 
 
 def test_distressed_yield(spark):
