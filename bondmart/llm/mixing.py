@@ -111,7 +111,10 @@ def mix_sources(
     on any cluster. A source is decided in groups of about a thousand documents, whose few
     undecided ones meet in ever fewer groups; no task holds a whole source.
     """
-    sizes = settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    # Whole numbers with nulls among them would pass through Python as fractions, and lose digits.
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long")).alias("doc_id")
+    no_id = F.col("doc_id").isNull().alias("no_id")
+    sizes = settle(docs.select(number, no_id, "source", word_count(F.col("text")).alias("size")))
     targets = source_targets(sizes, weights, most_copies).withColumnRenamed("source", "of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     spread = F.xxhash64("doc_id", F.lit(seed))
@@ -127,7 +130,7 @@ def mix_sources(
 
     def flight(last: bool):
         def decided(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["doc_id", "size"], ignore_index=True)
+            rows = rows.sort_values(["no_id", "doc_id", "size"], ignore_index=True)
             draw = random.Random(f"{seed} {rows['source'][0]} {rows['part'][0]} {len(rows)}")
             order = draw.sample(range(len(rows)), len(rows))
             rows = rows.iloc[order].reset_index(drop=True)
@@ -151,6 +154,6 @@ def mix_sources(
         done.append(step.where(~is_open))
         undecided = step.where(is_open)
     return reduce(DataFrame.unionByName, done).select(
-        "doc_id", "source", "size", "source_size", "target",
+        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "source", "size", "source_size", "target",
         (F.col("copies") + F.col("chance")).cast("long").alias("copies"),
     )

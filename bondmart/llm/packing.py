@@ -8,8 +8,6 @@ sequences but the last of a partition are therefore full, and each token is in e
 
 from __future__ import annotations
 
-import base64
-import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -18,18 +16,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from bondmart.llm.byte_tokens import ByteTokens
+
 TIERS = (1024, 512, 256, 128)
 END_ID = 0
 #: Rests that wait before they are packed, and tokens of the sequences in one step group.
 POOL = 4096
 STEP_TOKENS = 16384
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: How the vocabulary's byte-pair encoding splits text before it merges bytes.
-SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, tier long, step_group long"
@@ -37,15 +31,6 @@ PIECES = (
 Piece = tuple[int | None, int, np.ndarray, int]
 
 
-def load_encoding(folder: str):
-    """The byte-level encoding whose ranks lie in ``folder``; no text is a special token."""
-    import tiktoken
-
-    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 class TierPacker:
     """Turns documents' token ids into full sequences; holds at most one pool of rests."""
 
@@ -125,7 +110,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_encoding(tokenizer_dir), TierPacker(tiers)
+        tokens, packer = ByteTokens(tokenizer_dir), TierPacker(tiers)
         sequence = group = TaskContext.get().partitionId() << 33
 
         def rows(last: bool = False) -> pa.RecordBatch:
@@ -153,8 +138,8 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = encoding.encode_ordinary(text.as_py() or "")
-                packer.add(doc_id.as_py(), np.array([*tokens, END_ID], dtype="<u4"))
+                ids = tokens.encode(text.as_py() or "")
+                packer.add(doc_id.as_py(), np.array([*ids, END_ID], dtype="<u4"))
                 if len(packer.pool) + len(packer.full) >= POOL:
                     yield rows()
         yield rows(last=True)

@@ -9,7 +9,7 @@ from bondmart.llm.storage import settle, store
 
 #: A line goes if more than this share of its site's pages have it, on this many pages at least.
 BOILERPLATE_SHARE = 0.2
-LEAST_PAGES = 4
+LEAST_PAGES = 2
 
 UNSEEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = (

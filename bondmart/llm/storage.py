@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondmart.session import ensure_checkpoint_dir
 
-def text_hash() -> Column:
-    """What tells rows with the same ``doc_id`` apart: a hash of ``text``, null being empty."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+def text_hash(text: str = "text") -> Column:
+    """What tells rows with the same ``doc_id`` apart: a hash of the column ``text``, null being empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder for intermediate tables, within the one ``spark.checkpoint.dir`` names.
 
-    A temporary one is made only where a session has none, which suits a single machine.
+    A session without that setting fails: other machines could not read a folder of this one.
     """
     context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = context.getConf().get("spark.checkpoint.dir")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    ensure_checkpoint_dir(spark)
     return context.getCheckpointDir()
 
 

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,17 +106,17 @@ def judge_urls(
         candidates = {rule for token in TOKEN.findall(url) for rule in filed.get(token, ())}
         return next((e for _, e in sorted(candidates) if re.search(e, url)), None)
 
-    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for url in frame["url"]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list] = [[] for _ in range(5)]
+            for url in batch.column(1).to_pylist():
                 host, path = split_url(url)
                 rule = site_rule(host, path)
                 pattern = pattern_rule((url or "").lower())
                 verdict = rule.verdict if rule else "block" if pattern else "allow"
-                rows.append((host, path, rule and rule.site, pattern, verdict))
-            columns = ["host", "path", "rule", "pattern", "verdict"]
-            judged = pd.DataFrame(rows, columns=columns, index=frame.index)
-            yield pd.concat([frame["page_id"].astype("Int64"), judged], axis=1)
+                for column, value in zip(columns, (host, path, rule and rule.site, pattern, verdict), strict=True):
+                    column.append(value)
+            judged = [pa.array(column, pa.string()) for column in columns]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *judged], [c.split()[0] for c in JUDGED.split(", ")])
 
-    return pages.select("page_id", "url").mapInPandas(judge, JUDGED)
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url").mapInArrow(judge, JUDGED)

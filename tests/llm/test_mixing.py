@@ -57,3 +57,9 @@ def test_near_targets(spark):
 
 def test_no_documents(empty):
     assert mix_sources(empty).count() == 0
+
+
+def test_long_ids_beside_a_null_one(spark):
+    ids = [2**60 + i for i in range(40)] + [None, 0]
+    docs = spark.createDataFrame([(i, prose(n, 30), None, "a", None, None) for n, i in enumerate(ids)], SCHEMA)
+    assert {r.doc_id for r in mix_sources(docs).collect()} == set(ids)

@@ -15,7 +15,6 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 def test_pieces_rebuild_every_document(odd):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     wanted = defaultdict(list)
     for row in odd.collect():
         ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]
@@ -43,5 +42,15 @@ def test_pieces_rebuild_every_document(odd):
     assert padded <= odd.rdd.getNumPartitions()
 
 
+def test_marks_and_endless_blanks(spark):
+    """The end-of-text mark is one token, and no run of blanks stops the job."""
+    texts = ["a<|endoftext|>b c", "<|endoftext|><|endoftext|>", "x" + " " * 1_600_000 + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer, found = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")), defaultdict(list)
+    for p in pack_documents(docs, FOLDER).orderBy("doc_id", "start").collect():
+        found[p.doc_id] += np.frombuffer(p.ids, "<u4").tolist()
+    assert found == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
+
+
 def test_no_documents(empty):
     assert pack_documents(empty, FOLDER).count() == 0

@@ -24,3 +24,15 @@ def test_near_copies_go(spark):
     docs = spark.createDataFrame([(4, edited(base, [9])), (2, base), (3, None)], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+
+
+def test_stages_keep_long_ids_and_all_columns(spark):
+    """Columns may have any name; one null id changes no other."""
+    ids = [2**60 + i for i in range(6)] + [None]
+    rows = [(i, prose(n, 60), "a", "mongo-1", n, None) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id string, _hash int, copies string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix):
+        kept = stage(spark, docs, "")
+        assert kept.schema == docs.schema
+        assert sorted(map(str, kept.collect())) == sorted(map(str, docs.collect())), stage
+        assert stage(spark, docs.limit(0), "").collect() == []

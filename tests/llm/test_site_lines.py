@@ -21,7 +21,7 @@ def test_repeated_lines_go(spark):
     texts = {r.page_id: (r.host, r.n_lines, r.n_dropped, r.text) for r in found}
     assert texts[1] == ("a.example.com", 5, 2, "T1\nStory 1 <b>\nRare")
     assert texts[9] == ("a.example.com", 4, 2, "T9\nStory 9 <b>")
-    assert texts[101] == ("b.example.com", 3, 0, "T1\nMenu\nTale 1")
+    assert texts[101] == ("b.example.com", 3, 1, "T1\nTale 1")
     assert texts[200] == ("", 0, 0, "")
     assert texts[None] == ("", 1, 0, "plain")
 

@@ -40,6 +40,12 @@ def test_verdicts(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_long_ids_beside_a_null_one(spark):
+    ids = [2**60 + i for i in range(9)] + [None]
+    pages = spark.createDataFrame([(i, "http://a.org/") for i in ids], "page_id long, url string")
+    assert {r.page_id for r in judge_urls(pages).collect()} == set(ids)
+
+
 def test_hosts_and_paths():
     assert split_url("http://A.b:80/c/d?e#f") == ("a.b:80", "/c/d")
     assert split_url("http://a?b://c/d") == ("a", "")
