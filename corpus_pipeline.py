@@ -15,24 +15,28 @@ from bondmart.llm.storage import text_hash
 from bondmart.session import fresh_dir
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """(row, doc_id): each row of ``docs`` as one value, so that its columns may have any name."""
+    return docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), "doc_id")
+
+
 def _chosen(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents that ``found`` (doc_id, text_hash, kept) keeps, each once if rows repeat."""
-    kept = found.where("kept").select(
-        F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_hash")
-    )
-    keyed = docs.withColumns(
-        {"_none": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_hash": text_hash()}
-    )
-    key = ["_none", "_id", "_hash"]
-    return keyed.join(kept, key, "left_semi").dropDuplicates(key).select(*docs.columns)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"no_id": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", F.lit(0))})
+
+    key = ["no_id", "doc_id", "text_hash"]
+    kept = keyed(found.where("kept").select("doc_id", "text_hash")).select(*key)
+    rows = keyed(_whole_rows(docs)).withColumn("text_hash", text_hash("row.text"))
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def _copies(docs: DataFrame, times: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as often as ``times`` (doc_id, copies) says."""
-    wanted = times.groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_of")
-    repeated = docs.join(wanted.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_of")))
-    rows = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return rows.select(*docs.columns)
+    """Each row of ``docs`` as often as ``times`` (doc_id, copies) says; the most counts if an id repeats."""
+    wanted = times.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").cast("int").alias("copies"))
+    repeated = _whole_rows(docs).join(wanted.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("of")))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
