@@ -322,10 +322,50 @@ def dim_history(spark: SparkSession, root: str) -> DataFrame:
     return marts.dim_history(ods_bond(spark, root))
 
 
+def whole_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded and landed history together, in the operational layout."""
+    return ods_bond(spark, root).unionByName(conform.ods_conform(read_table(spark, root, "raw_history")))
+
+
 def monthly_prices(spark: SparkSession, root: str) -> DataFrame:
     """Prices and turnover per bond and month over loaded and landed history together."""
-    landed = conform.ods_conform(read_table(spark, root, "raw_history"))
-    return reports.monthly_prices(ods_bond(spark, root).unionByName(landed))
+    return reports.monthly_prices(whole_history(spark, root))
+
+
+_BOND_HISTORY_SQL = f"(SELECT * FROM ods_bond UNION ALL BY NAME {CONFORMED_ROWS_SQL}) AS history WHERE secid <> ''"
+
+HISTORY_GAPS_SQL = f"""
+WITH held AS (SELECT DISTINCT secid, tradedate FROM {_BOND_HISTORY_SQL} AND boardid = 'TQOB'),
+spans AS (SELECT secid, min(tradedate) AS a, max(tradedate) AS b FROM held GROUP BY secid),
+days AS (SELECT tradedate, row_number() OVER (ORDER BY tradedate) AS n FROM (SELECT DISTINCT tradedate FROM held)),
+missing AS (
+  SELECT s.secid, d.tradedate, d.n - row_number() OVER (PARTITION BY s.secid ORDER BY d.n) AS spell
+  FROM spans AS s JOIN days AS d ON d.tradedate BETWEEN s.a AND s.b
+  ANTI JOIN held AS h ON h.secid = s.secid AND h.tradedate = d.tradedate)
+SELECT secid, min(tradedate) AS gap_from, max(tradedate) AS gap_till, count(*) AS days FROM missing GROUP BY secid, spell
+"""
+
+VALUATION_PRICES_SQL = f"""
+WITH history AS (SELECT * FROM {_BOND_HISTORY_SQL}),
+days AS (SELECT tradedate, row_number() OVER (ORDER BY tradedate) AS n FROM (SELECT DISTINCT tradedate FROM history)),
+priced AS (
+  SELECT secid, tradedate, n, CAST(sum(waprice * volume) AS DOUBLE) / sum(volume) AS price
+  FROM history JOIN days USING (tradedate) WHERE volume > 0 GROUP BY ALL),
+spans AS (SELECT secid, max(tradedate) AS last FROM history GROUP BY secid)
+SELECT d.tradedate, s.secid, p.price, p.tradedate AS price_date, d.n - p.n AS age
+FROM spans AS s JOIN days AS d ON d.tradedate <= s.last
+ASOF JOIN priced AS p ON p.secid = s.secid AND p.tradedate <= d.tradedate
+"""
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Market days missing from a bond's history, so that they can be fetched again."""
+    return reports.history_gaps(whole_history(spark, root))
+
+
+def valuation_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every bond's price on every market day, carried over days without trades."""
+    return reports.valuation_prices(whole_history(spark, root))
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:

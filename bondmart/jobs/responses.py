@@ -277,3 +277,20 @@ def history_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Every history request of the stored lists, answered from the stored responses."""
     ids = listing.secid_extract(listing.securities_scan(read_table(spark, root, "list_responses")))
     return http.replay_responses(listing.history_requests(ids), read_table(spark, root, "hist_responses"))
+
+
+REFETCH_REQUESTS_SQL = f"""
+WITH attempts AS (SELECT list_id, pos, count(*) AS attempts FROM hist_responses GROUP BY ALL),
+last AS (SELECT l.list_id, l.pos, c.reason FROM ({LATEST_ATTEMPTS_SQL}) AS l JOIN ({RESPONSE_CLASSES_SQL}) AS c USING (resp_id))
+SELECT r.list_id, r.pos, r.secid, r.load_date, r.url, coalesce(a.attempts, 0) AS attempts,
+       CASE WHEN a.attempts IS NULL THEN 'not_requested' ELSE last.reason END AS reason
+FROM ({HISTORY_REQUESTS_SQL}) AS r
+LEFT JOIN attempts AS a ON a.list_id = r.list_id AND a.pos = r.pos
+LEFT JOIN last ON last.list_id = r.list_id AND last.pos = r.pos
+WHERE a.attempts IS NULL OR last.reason IS NOT NULL
+"""
+
+
+def history_refetch_requests(spark: SparkSession, root: str) -> DataFrame:
+    """History requests still to be made or repeated, so that no listed bond drops out of a day."""
+    return responses.refetch_requests(history_requests(spark, root), hist_responses(spark, root))

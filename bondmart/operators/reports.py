@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondmart.operators.marts import fct_bond_day
+from bondmart.operators.marts import fct_bond_day, require_secid
 
 DAYS_PER_YEAR = 365.25
+DEFAULT_BOARD = "TQOB"
 
 
 def top_turnover(ods: DataFrame, k: int = 10) -> DataFrame:
@@ -84,3 +85,53 @@ def monthly_prices(history: DataFrame) -> DataFrame:
         "secid", "month", "days", "first_price", "last_price", prior.alias("prior_price"),
         "low", "high", "volume", "value",
     )
+
+
+def numbered_days(history: DataFrame) -> DataFrame:
+    """(tradedate, day): the market days of ``history`` in order. Only distinct days are ordered."""
+    days = history.select("tradedate").distinct()
+    return days.withColumn("day", F.row_number().over(Window.orderBy("tradedate")))
+
+
+def history_gaps(history: DataFrame, board: str = DEFAULT_BOARD) -> DataFrame:
+    """Spells of market days without a row of a bond that has rows before and after them.
+
+    Only rows of ``board`` count, for bonds and for market days. A bond's days are compared
+    one with the next, by number, so days on which nothing traded neither count nor divide.
+    """
+    rows = require_secid(history).where(F.col("boardid") == board).select("secid", "tradedate").distinct()
+    days = numbered_days(rows)
+    before = F.lag("day").over(Window.partitionBy("secid").orderBy("day"))
+    gaps = rows.join(days, "tradedate").withColumn("before", before).where(F.col("day") - F.col("before") > 1)
+    first, last = (days.select(F.col("tradedate").alias(name), F.col("day").alias(f"{name}_day")) for name in ("gap_from", "gap_till"))
+    return (
+        gaps.join(first, F.col("gap_from_day") == F.col("before") + 1)
+        .join(last, F.col("gap_till_day") == F.col("day") - 1)
+        .select("secid", "gap_from", "gap_till", (F.col("day") - F.col("before") - 1).cast("long").alias("days"))
+    )
+
+
+def valuation_prices(history: DataFrame) -> DataFrame:
+    """A price for every bond and market day: that of the latest day on which the bond traded.
+
+    A day's price is the mean of ``waprice`` weighted by volume, over rows with volume. Prices
+    run from a bond's first trade to its last row of any kind; ``age`` counts the market days
+    since the price was made. Each price is repeated until the next, so no search is needed.
+    """
+    rows, traded = require_secid(history), F.col("volume") > 0
+    days = numbered_days(rows)
+    daily = rows.groupBy("secid", "tradedate").agg(
+        F.sum(F.when(traded, F.col("waprice") * F.col("volume"))).cast("double").alias("paid"),
+        F.sum(F.when(traded, F.col("volume"))).alias("units"),
+    )
+    bond = Window.partitionBy("secid")
+    priced = daily.join(days, "tradedate").withColumn("last", F.max("day").over(bond)).where("units IS NOT NULL")
+    until = F.coalesce(F.lead("day").over(bond.orderBy("day")) - 1, F.col("last"))
+    held = priced.select(
+        "secid", (F.col("paid") / F.col("units")).alias("price"), F.col("tradedate").alias("price_date"),
+        F.col("day").alias("from"), until.alias("until"),
+    )
+    return (
+        held.withColumn("day", F.explode(F.sequence("from", "until"))).join(days, "day")
+        .select("tradedate", "secid", "price", "price_date", (F.col("day") - F.col("from")).cast("long").alias("age"))
+    )

@@ -221,6 +221,24 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def refetch_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every request that no response has settled, with its number of attempts and the reason.
+
+    The last attempt counts (ties: the larger id). A request without any is ``not_requested``;
+    one whose last attempt is rejected has the reason for that. An accepted response settles
+    its request even if it holds no rows. No body is shuffled.
+    """
+    attempt = F.struct("fetched_at", "resp_id", "reason")
+    last = judged_responses(responses).select("list_id", "pos", attempt.alias("attempt")).groupBy("list_id", "pos").agg(
+        F.count("*").alias("attempts"), F.max("attempt").alias("last")
+    )
+    reason = F.when(F.col("attempts").isNull(), F.lit("not_requested")).otherwise(F.col("last.reason"))
+    left = requests.join(last, ["list_id", "pos"], "left").withColumn("reason", reason).where("reason IS NOT NULL")
+    return left.withColumn("attempts", F.coalesce("attempts", F.lit(0).cast("long"))).select(
+        "list_id", "pos", "secid", "load_date", "url", "attempts", "reason"
+    )
+
+
 def cell_type_rank(value: Column) -> Column:
     """1 for a number without fraction or exponent, 2 for another, 3 for anything else; null for JSON null."""
     return (

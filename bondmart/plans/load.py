@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondmart.functions.columns import in_days, resolve_processing_date
-from bondmart.operators import conform, listing, marts, quality
+from bondmart.operators import conform, listing, marts, quality, repair
 from bondmart.plans import ingest
 from bondmart.schema import ODS_SCHEMA
+from bondmart.session import ensure_checkpoint_dir
 from bondmart.sinks import dimension, fact, ods, touched
 from bondmart.sinks.storage import clear_day, exists
 from bondmart.sources.tables import raw_scan, read_parquet
@@ -210,6 +211,43 @@ def daily_load(
     return refresh_marts(spark, wh, report)
 
 
+def _days_where(spark: SparkSession, wh: Warehouse, condition: str) -> list[dt.date]:
+    """The load dates for which ``condition`` holds, logged with their row counts."""
+    found = repair.compared_days(read_raw(spark, wh), ods.read_ods(spark, wh.ods)).where(condition).collect()
+    for r in found:
+        log.info("load date %s (%s): %s raw rows, %s operational rows", r[0], condition, r["raw_rows"], r["ods_rows"])
+    return sorted(r[0] for r in found)
+
+
+def repair_repeated_loads(spark: SparkSession, wh: Warehouse) -> LoadReport:
+    """Replace every load date that was appended more than once by one copy of its conformed raw rows.
+
+    Only those dates' partitions are rewritten, so a second run writes nothing. The trading
+    days touched are logged, and the next refresh of the marts reloads them.
+    """
+    return replace_days(spark, wh, _days_where(spark, wh, "repeated"))
+
+
+def reload_corrected_days(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Reload every load date that no longer matches its raw rows, and refresh both marts.
+
+    Returns each figure of the daily fact that this changes, before and after. The old rows of
+    the trading days concerned are kept aside first, as the load overwrites them.
+    """
+    days = _days_where(spark, wh, "differs")
+    if not days:
+        nothing = ods.read_ods(spark, wh.ods).where(F.lit(False))
+        return repair.changed_figures(nothing, nothing)
+    old = ods.read_ods(spark, wh.ods)
+    fresh = conform.ods_conform(read_raw(spark, wh).where(in_days("load_date", days)))
+    changed = old.where(in_days("trade_session_date", days)).select("tradedate").union(fresh.select("tradedate"))
+    trading = _dates(changed, "tradedate")
+    ensure_checkpoint_dir(spark)
+    before = old.where(in_days("tradedate", trading)).checkpoint()
+    refresh_marts(spark, wh, replace_days(spark, wh, days))
+    return repair.changed_figures(before, ods.read_ods(spark, wh.ods).where(in_days("tradedate", trading)))
+
+
 def resolve_run_date(runs: DataFrame, run_id: int) -> dt.date:
     """The processing day of one run request."""
     row = (

@@ -6,6 +6,7 @@ import pytest
 
 from bondmart.jobs import marts as mj
 from bondmart.jobs import raw as rj
+from bondmart.jobs import responses as lj
 
 from .conftest import assert_same_rows
 
@@ -44,6 +45,9 @@ CASES = [
     ("dim_history", mj.dim_history, mj.DIM_HISTORY_SQL),
     ("monthly_prices", mj.monthly_prices, mj.MONTHLY_PRICES_SQL),
     ("load_reconciliation", mj.load_reconciliation, mj.LOAD_RECONCILIATION_SQL),
+    ("history_gaps", mj.history_gaps, mj.HISTORY_GAPS_SQL),
+    ("valuation_prices", mj.valuation_prices, mj.VALUATION_PRICES_SQL),
+    ("history_refetch_requests", lj.history_refetch_requests, lj.REFETCH_REQUESTS_SQL),
 ]
 
 
