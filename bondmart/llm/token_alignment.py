@@ -98,9 +98,9 @@ class TwoTokenizers:
         if len(self.known) > WORDS_HELD:
             self.known.clear()
             self.unlike.clear()
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        new = set(words).difference(self.known)
         if new:
-            self._learn(new)
+            self._learn(list(new))
         if self.unlike and not self.unlike.isdisjoint(words):
             found = b"", b""
         else:
@@ -122,8 +122,11 @@ def align_window(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[i
     while True:
         links.append(a[i] * IDS + b[j])
         if ahead == 0:
+            if i == from_i and j == from_j:
+                groups.append(f"{a[i]}|{b[j]}")
+            else:
+                groups.append(f"{','.join(map(str, a[from_i : i + 1]))}|{','.join(map(str, b[from_j : j + 1]))}")
             i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
             if i == len(a):
                 return links, groups
             from_i, from_j = i, j
@@ -173,12 +176,17 @@ class Windows:
         is_end[:] = False
         is_end[ends_a[cuts_a - 1]] = True
         cuts_b = np.flatnonzero(is_end[ends_b]) + 1
-        i, j, found, numbers = 0, 0, [], self.numbers
-        for to_i, to_j in zip((2 * cuts_a).tolist(), (2 * cuts_b).tolist(), strict=True):
-            window = a[i:to_i], b[j:to_j]
-            number = numbers.get(window)
-            found.append(self._align(window) if number is None else number)
-            i, j = to_i, to_j
+        parts = [
+            [ids[i:j] for i, j in pairwise([0, *(2 * cuts).tolist()])] for ids, cuts in ((a, cuts_a), (b, cuts_b))
+        ]
+        windows = list(zip(*parts, strict=True))
+        found = list(map(self.numbers.get, windows))
+        if None in found:
+            # A new window may come twice in one text.
+            for place, window in enumerate(windows):
+                if found[place] is None:
+                    number = self.numbers.get(window)
+                    found[place] = self._align(window) if number is None else number
         return found
 
 
