@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from bondmart.functions.columns import in_days, resolve_processing_date
 from bondmart.operators import conform, listing, marts, quality, repair
 from bondmart.plans import ingest
-from bondmart.schema import ODS_SCHEMA
+from bondmart.schema import DIM_COLUMNS, ODS_SCHEMA
 from bondmart.session import ensure_checkpoint_dir
 from bondmart.sinks import dimension, fact, ods, touched
+from bondmart.sinks.day_values import day_values
 from bondmart.sinks.storage import clear_day, exists
 from bondmart.sources.tables import raw_scan, read_parquet
 
@@ -47,6 +48,16 @@ class Warehouse:
         """The log of trading days that a load changed and the fact may not reflect yet."""
         return f"{self.checkpoints}/touched_days"
 
+    @property
+    def trading_days(self) -> str:
+        """The trading days of each load date, which say where to look for a day's rows."""
+        return f"{self.checkpoints}/trading_days"
+
+    @property
+    def bond_versions(self) -> str:
+        """The bond attributes found on each load date."""
+        return f"{self.checkpoints}/bond_versions"
+
     @classmethod
     def under(cls, root: str, **paths: str) -> "Warehouse":
         root = root.rstrip("/")
@@ -157,17 +168,27 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, report: LoadReport) -> Loa
 
 
 def upsert_dimension(spark: SparkSession, wh: Warehouse) -> str:
-    """Replace every dimension row of an id found in the operational table; keep the rest."""
+    """Replace every dimension row of an id found in the operational table; keep the rest.
+
+    Of the operational table only load dates that changed since the last upsert are read.
+    """
     current = dimension.read_current(spark, wh.dim)
-    new = marts.dim_upsert(current, ods.read_ods(spark, wh.ods))
+    new = marts.dim_upsert(current, day_values(spark, wh.ods, wh.bond_versions, DIM_COLUMNS))
     return dimension.commit(spark, new, wh.dim)
 
 
+def rows_of_trading_days(spark: SparkSession, wh: Warehouse, days) -> DataFrame:
+    """The operational rows of the given trading days, read only from the load dates that hold any."""
+    wanted = in_days("tradedate", sorted({quality.as_date(d) for d in days}))
+    held = _dates(day_values(spark, wh.ods, wh.trading_days, ["tradedate"]).where(wanted), "trade_session_date")
+    return ods.read_ods(spark, wh.ods).where(in_days("trade_session_date", held) & wanted if held else F.lit(False))
+
+
 def reload_fact_days(spark: SparkSession, wh: Warehouse, days) -> list:
     """Recompute the fact for the given trading days; returns the days left empty."""
     if not days:
         return []
-    return fact.reload_days(spark, ods.read_ods(spark, wh.ods), wh.fact, days)
+    return fact.reload_days(spark, rows_of_trading_days(spark, wh, days), wh.fact, days)
 
 
 def reload_fact_range(spark: SparkSession, wh: Warehouse, start, end) -> list:
@@ -243,9 +264,9 @@ def reload_corrected_days(spark: SparkSession, wh: Warehouse) -> DataFrame:
     changed = old.where(in_days("trade_session_date", days)).select("tradedate").union(fresh.select("tradedate"))
     trading = _dates(changed, "tradedate")
     ensure_checkpoint_dir(spark)
-    before = old.where(in_days("tradedate", trading)).checkpoint()
+    before = rows_of_trading_days(spark, wh, trading).checkpoint()
     refresh_marts(spark, wh, replace_days(spark, wh, days))
-    return repair.changed_figures(before, ods.read_ods(spark, wh.ods).where(in_days("tradedate", trading)))
+    return repair.changed_figures(before, rows_of_trading_days(spark, wh, trading))
 
 
 def resolve_run_date(runs: DataFrame, run_id: int) -> dt.date:
