@@ -7,6 +7,7 @@ those are then matched as ordinary expressions, which gives the exact places.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -50,7 +51,9 @@ def rule_spans(text: str, rule: SecretRule) -> list[Span]:
     plain = re.finditer(rule.expression(1), text)
     kept = [m.span() for m in plain if len(m["body"]) >= rule.least]
     full = [m.span() for m in re.finditer(rule.expression(rule.least), text)]
-    hidden = [(a, b) for a, b in full if all(b <= c or a >= d for c, d in kept)]
+    # Kept places are in order and apart, so only the first that ends behind ``a`` can overlap.
+    closing = [end for _, end in kept]
+    hidden = [(a, b) for a, b in full if (i := bisect_right(closing, a)) == len(kept) or b <= kept[i][0]]
     return [(rule.kind, *s, False) for s in kept] + [(rule.kind, *s, True) for s in hidden]
 
 

@@ -6,12 +6,13 @@ All credentials here are made up for the tests.
 from __future__ import annotations
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bondmart.llm.automaton import compile_scanner
-from bondmart.llm.credentials import find_secrets
+from bondmart.llm.credentials import RULES, find_secrets, rule_spans
 from tests.llm.conftest import SCHEMA
 
 EXPRESSIONS = ["ab*c", "[a-c]{3,}d", "(?:ab|ba)?c{2}", "bd?b"]
@@ -50,3 +51,22 @@ def test_places(spark, odd, empty):
     }
     assert find_secrets(odd).where("size(spans) = 0").count() == odd.count()
     assert find_secrets(empty).count() == 0
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["token", "secret", ":", "=", " ", "abcdefgh", "x1", '"', "é"]), max_size=30).map("".join))
+def test_hidden_places_overlap_no_plain_one(text):
+    rule = RULES[0]
+    plain = [m.span() for m in re.finditer(rule.expression(1), text) if len(m["body"]) >= rule.least]
+    hidden = [
+        m.span() for m in re.finditer(rule.expression(rule.least), text)
+        if all(m.end() <= start or m.start() >= end for start, end in plain)
+    ]
+    assert rule_spans(text, rule) == [("assign", *s, False) for s in plain] + [("assign", *s, True) for s in hidden]
+
+
+def test_many_places_take_linear_time():
+    text = "0123456789abcdef0123456789abcdef\n" * 200_000
+    started = time.process_time()
+    assert len(rule_spans(text, RULES[2])) == 200_000
+    assert time.process_time() - started < 20
