@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from bondmart.llm.storage import settle, text_hash
 
-BLOCK_CHARS = 4096
+BLOCK_BYTES = 4096
 
 
 def text_blocks(texts: DataFrame, size: int) -> DataFrame:
-    """(row, place, block) for ``texts`` (row, text); an empty text is one empty block."""
+    """(row, place, block) for ``texts`` (row, text); an empty text is one empty block.
+
+    Blocks are bytes: unlike characters, these need no counting from the start of the text.
+    """
     last = F.greatest(F.ceil(F.length("text") / size) - 1, F.lit(0)).cast("int")
-    return texts.select("row", "text", F.explode(F.sequence(F.lit(0), last)).alias("place")).select(
+    return texts.select("row", F.col("text").cast("binary").alias("text")).select("row", "text", F.explode(F.sequence(F.lit(0), last)).alias("place")).select(
         "row", "place", F.substring("text", F.col("place") * size + 1, F.lit(size)).alias("block")
     )
 
@@ -57,7 +60,7 @@ def name_pairs(named: DataFrame) -> DataFrame:
 
 
 def name_texts(
-    texts: DataFrame, size: int = BLOCK_CHARS, digest: Callable[[Column], Column] = F.xxhash64
+    texts: DataFrame, size: int = BLOCK_BYTES, digest: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
     """(row, blocks, name) for ``texts`` (row, text): texts are equal if both numbers are."""
     named = name_blocks(text_blocks(texts, size), digest)

@@ -26,7 +26,7 @@ def test_groups_equal_texts(odd):
 @pytest.mark.parametrize("size", [1, 3, 64])
 @pytest.mark.parametrize("digest", [F.xxhash64, F.length])
 def test_names_are_free_of_collisions(spark, size, digest):
-    texts = ["", "a", "b", "ab", "ba", "abab", "abba", "abab", "abcabcabc", "abcabcabd", "abcabcabc", "xbcabcabc", "ba"]
+    texts = ["", "a", "b", "ab", "ba", "abab", "abba", "abab", "abcabcabc", "abcabcabd", "abcabcabc", "xbcabcabc", "ba", "é", "è", "éa"]
     rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
     names = {r.row: (r.blocks, r.name) for r in name_texts(rows, size, digest).collect()}
     for i, a in enumerate(texts):
