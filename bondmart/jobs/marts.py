@@ -368,6 +368,11 @@ def valuation_prices(spark: SparkSession, root: str) -> DataFrame:
     return reports.valuation_prices(whole_history(spark, root))
 
 
+def yield_curve_spreads(spark: SparkSession, root: str) -> DataFrame:
+    """Every traded bond's distance from its day's yield curve, over loaded and landed history."""
+    return reports.yield_curve_spreads(whole_history(spark, root))
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per load date: rows lost, changed or loaded too often between raw layer and operational table."""
     raw = read_table(spark, root, "raw_loaded").unionByName(read_table(spark, root, "raw_history"))

@@ -104,6 +104,31 @@ def dim_history(ods: DataFrame) -> DataFrame:
     )
 
 
+def update_history(versions: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The dated dimension ``versions``, brought up to date with the dated versions ``fresh`` of some bonds.
+
+    A bond's fresh versions replace all that begin on or after its first fresh day; an older one
+    still valid then ends the day before. If that one has the attributes of the first fresh
+    version, both are one. Other bonds stay as they are. Everything about a bond is worked out
+    in one window, so the dimension is shuffled once.
+    """
+    attributes, bond = DIM_COLUMNS[1:], Window.partitionBy("secid")
+    rows = versions.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
+    rows = rows.withColumn("since", F.min(F.when(F.col("fresh"), F.col("valid_from"))).over(bond))
+    eve, older = F.date_sub("since", 1), ~F.col("fresh") & F.col("since").isNotNull()
+    rows = rows.where(F.col("fresh") | F.col("since").isNull() | (F.col("valid_from") < F.col("since")))
+    ends = older & (F.col("valid_to").isNull() | (F.col("valid_to") > eve))
+    rows = rows.withColumn("valid_to", F.when(ends, eve).otherwise(F.col("valid_to")))
+    is_last, is_first = older & (F.col("valid_to") == eve), F.col("fresh") & (F.col("valid_from") == F.col("since"))
+    version = F.struct("valid_from", F.struct(*attributes).alias("held"))
+    rows = rows.withColumn("last", F.max(F.when(is_last, version)).over(bond))
+    rows = rows.withColumn("first", F.max(F.when(is_first, version)).over(bond))
+    one = F.col("last").isNotNull() & F.col("last.held").eqNullSafe(F.col("first.held"))
+    merged = one & is_last & (F.col("valid_from") == F.col("last.valid_from"))
+    start = F.when(one & is_first, F.col("last.valid_from")).otherwise(F.col("valid_from"))
+    return rows.where(~F.coalesce(merged, F.lit(False))).select(*DIM_COLUMNS, start.alias("valid_from"), "valid_to")
+
+
 def fact_with_valid_dim(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Every fact row with the dimension version that was valid on its trading day.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondmart.operators.marts import fct_bond_day, require_secid
@@ -135,3 +135,46 @@ def valuation_prices(history: DataFrame) -> DataFrame:
         held.withColumn("day", F.explode(F.sequence("from", "until"))).join(days, "day")
         .select("tradedate", "secid", "price", "price_date", (F.col("day") - F.col("from")).cast("long").alias("age"))
     )
+
+
+#: Sums of squares up to this are rounding errors of a shape that is zero.
+NO_SHAPE = 1e-24
+
+#: Years to maturity at which the curve's hump lies, divided by about 1.8.
+CURVE_DECAY = 1.37
+
+
+def yield_curve_spreads(history: DataFrame, decay: float = CURVE_DECAY) -> DataFrame:
+    """How far each bond trades from a smooth yield curve of its day and currency.
+
+    A bond's yield and term in years are means weighted by volume. The curve has the
+    Nelson-Siegel form, a level, a slope and a hump, fitted by least squares with each bond
+    counting once. The three shapes are made orthogonal one after the other, so the fit is a sum
+    of three projections; a shape that the others already span, as with few different terms,
+    adds nothing. Groups of under four bonds have no curve.
+    """
+    rows = require_secid(history).where((F.col("volume") > 0) & (F.col("duration") > 0))
+    units = F.col("volume").cast("double")
+    bonds = rows.groupBy("tradedate", "faceunit", "secid").agg(
+        (F.sum(F.col("yieldatwap").cast("double") * units) / F.sum(units)).alias("yield"),
+        (F.sum(F.col("duration").cast("double") / 365.25 * units) / F.sum(units)).alias("term"),
+    )
+    group = Window.partitionBy("tradedate", "faceunit")
+    scaled = F.col("term") / decay
+    slope = -F.expm1(-scaled) / scaled
+    shaped = bonds.withColumn("slope", slope).withColumn("hump", F.col("slope") - F.exp(-scaled))
+
+    def without(column: str, shape: str) -> Column:
+        """What is left of ``column`` when its projection on ``shape`` is taken away."""
+        size = F.sum(F.col(shape) * F.col(shape)).over(group)
+        share = F.sum(F.col(column) * F.col(shape)).over(group) / F.when(size > NO_SHAPE, size)
+        return F.col(column) - F.coalesce(share, F.lit(0.0)) * F.col(shape)
+
+    level = {name: F.col(name) - F.avg(name).over(group) for name in ("slope", "hump")}
+    left = shaped.withColumn("spread", F.col("yield") - F.avg("yield").over(group)).withColumns(level)
+    left = left.withColumns({"spread": without("spread", "slope"), "hump": without("hump", "slope")})
+    left = left.withColumn("spread", without("spread", "hump"))
+    spread = F.when(F.count("*").over(group) >= 4, F.col("spread"))
+    return left.select("tradedate", "faceunit", "secid", "yield", "term", spread.alias("spread")).select(
+        "tradedate", "faceunit", "secid", "yield", "term", (F.col("yield") - F.col("spread")).alias("fitted"), "spread"
+    )

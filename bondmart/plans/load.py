@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bondmart.functions.columns import in_days, resolve_processing_date
 from bondmart.operators import conform, listing, marts, quality, repair
 from bondmart.plans import ingest
-from bondmart.schema import DIM_COLUMNS, ODS_SCHEMA
+from bondmart.schema import DATED_DIM_SCHEMA, DIM_COLUMNS, ODS_SCHEMA
 from bondmart.session import ensure_checkpoint_dir
 from bondmart.sinks import dimension, fact, ods, touched
 from bondmart.sinks.day_values import day_values
@@ -177,6 +177,18 @@ def upsert_dimension(spark: SparkSession, wh: Warehouse) -> str:
     return dimension.commit(spark, new, wh.dim)
 
 
+def update_dated_dimension(spark: SparkSession, raw: DataFrame, dim_root: str) -> str:
+    """Bring the dated dimension at ``dim_root`` up to date with newly landed rows.
+
+    Late rows, for trading days before the first landing day, change nothing. The new
+    dimension is a snapshot that becomes current once written, so a stopped run can be repeated.
+    """
+    first = raw.agg(F.min("load_date")).first()[0]
+    fresh = marts.dim_history(conform.ods_conform(raw).where(F.col("tradedate") >= F.lit(first)))
+    versions = dimension.read_current(spark, dim_root, DATED_DIM_SCHEMA)
+    return dimension.commit(spark, marts.update_history(versions, fresh), dim_root, DATED_DIM_SCHEMA)
+
+
 def rows_of_trading_days(spark: SparkSession, wh: Warehouse, days) -> DataFrame:
     """The operational rows of the given trading days, read only from the load dates that hold any."""
     wanted = in_days("tradedate", sorted({quality.as_date(d) for d in days}))

@@ -12,8 +12,9 @@ The dimension holds one row per bond version, so rewriting it whole is cheap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from bondmart.schema import DIM_COLUMNS, DIM_SCHEMA
+from bondmart.schema import DIM_SCHEMA
 from bondmart.sinks.storage import child_names, exists
 
 PREFIX = "v="
@@ -34,15 +35,15 @@ def current_path(spark: SparkSession, dim_root: str) -> str | None:
     return f"{dim_root}/{PREFIX}{versions[-1]}" if versions else None
 
 
-def read_current(spark: SparkSession, dim_root: str) -> DataFrame:
+def read_current(spark: SparkSession, dim_root: str, schema: StructType = DIM_SCHEMA) -> DataFrame:
     """The current dimension (no rows if nothing has been committed yet)."""
     path = current_path(spark, dim_root)
     if path is None:
-        return spark.createDataFrame([], DIM_SCHEMA)
-    return spark.read.schema(DIM_SCHEMA).parquet(path).select(*DIM_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def commit(spark: SparkSession, rows: DataFrame, dim_root: str) -> str:
+def commit(spark: SparkSession, rows: DataFrame, dim_root: str, schema: StructType = DIM_SCHEMA) -> str:
     """Write ``rows`` as the next snapshot; it becomes current once committed."""
     versions = committed_versions(spark, dim_root)
     taken = {
@@ -55,5 +56,5 @@ def commit(spark: SparkSession, rows: DataFrame, dim_root: str) -> str:
     # Rebalance rather than coalesce(1): a single partition would also pull the
     # upstream distinct aggregate into one task; AQE merges the small output
     # into as few files as its size needs.
-    rows.select(*DIM_COLUMNS).hint("rebalance").write.mode("errorifexists").parquet(path)
+    rows.select(*schema.fieldNames()).hint("rebalance").write.mode("errorifexists").parquet(path)
     return path

@@ -22,12 +22,16 @@ def write_raw(rows: DataFrame, raw_path: str) -> Written:
     days that are too small.
     """
     out, result = observed(rows.select(*RAW_COLUMNS), "raw_rows", "load_date")
+    overwrite_days(out.hint("rebalance", "load_date"), raw_path)
+    return result()
+
+
+def overwrite_days(rows: DataFrame, raw_path: str) -> None:
+    """Replace the landing days present in ``rows``; each of their partitions gives a day one file."""
     (
-        out.hint("rebalance", "load_date")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy("load_date")
         .parquet(raw_path)
     )
-    return result()

@@ -42,3 +42,9 @@ def clear_day(spark: SparkSession, table: str, column: str, day: dt.date, schema
     if exists(spark, part):
         no_rows = spark.createDataFrame([], schema).drop(column)
         no_rows.coalesce(1).write.mode("overwrite").parquet(part)
+
+
+def remove_tree(spark: SparkSession, made: str) -> None:
+    """Remove a folder that the calling job has made itself."""
+    fs, hpath = _fs(spark, made)
+    fs.delete(hpath, True)
