@@ -1,5 +1,6 @@
 """Command line: run a load job or write a report.
 
+    python -m bondmart fetch       --landing L --day 2024-12-27
     python -m bondmart daily-load  --warehouse W --landing L --day 2024-12-27
     python -m bondmart backfill    --warehouse W --from 2024-08-26 --till 2024-12-17
     python -m bondmart incremental --warehouse W
@@ -16,12 +17,15 @@ from __future__ import annotations
 import argparse
 import logging
 
+from pyspark.sql import functions as F
+
 from bondmart.jobs import marts as mart_jobs
 from bondmart.jobs import raw as raw_jobs
 from bondmart.jobs import responses as response_jobs
-from bondmart.plans import load
+from bondmart.operators import listing
+from bondmart.plans import fetch, load
 from bondmart.session import build_session
-from bondmart.sources.tables import read_table
+from bondmart.sources.tables import read_table, table_path
 from bondmart.streaming import incremental
 
 REPORT_MODULES = (raw_jobs, mart_jobs, response_jobs)
@@ -39,6 +43,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="bondmart")
     sub = parser.add_subparsers(dest="command", required=True)
 
+    get = sub.add_parser("fetch")
+    get.add_argument("--landing", required=True)
+    get.add_argument("--day", required=True)
+
     daily = sub.add_parser("daily-load")
     daily.add_argument("--warehouse", required=True)
     daily.add_argument("--landing", required=True)
@@ -71,6 +79,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         report_job(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)
         return
+    if args.command == "fetch":
+        pages = read_table(spark, args.landing, "list_responses").where(F.col("load_date") == F.lit(args.day).cast("date"))
+        requests = listing.history_requests(listing.secid_extract(listing.securities_scan(pages)))
+        made = fetch.fetch_missing(spark, requests, table_path(args.landing, "hist_responses"))
+        logging.info("%s requests made for %s", made, args.day)
+        return
     wh = load.Warehouse.under(args.warehouse)
     if args.command == "daily-load":
         pages = read_table(spark, args.landing, "list_responses")

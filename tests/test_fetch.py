@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from bondmart.operators import listing, responses
+from bondmart.plans.fetch import fetch_missing
 from bondmart.schema import HIST_RESPONSES_SCHEMA, LIST_RESPONSES_SCHEMA
 from bondmart.session import fresh_dir
 from bondmart.sources import http
@@ -73,3 +78,55 @@ def test_replay_serves_latest_attempt_per_url(spark):
         (2, "A", 200, "{}", None),
         (3, "C", None, None, "not stored"),
     ]
+
+
+def test_stopped_fetch_requests_only_what_is_missing(spark):
+    ids = spark.createDataFrame(
+        [(1, i, f"S{i}", DAY) for i in range(40)], "list_id bigint, pos int, secid string, load_date date"
+    )
+    requests = listing.history_requests(ids)
+    store = f"{fresh_dir(spark, 'test-missing')}/hist"
+    asked: list[set] = []
+
+    def answer(stop_after: int, failing: set):
+        """Made-up API that answers whole blocks and is stopped after some of them."""
+
+        def fetch(due):
+            if len(asked) == stop_after:
+                raise ConnectionError("stopped")
+            asked.append({r.pos for r in due.collect()})
+            good = ~due.pos.isin(failing) if failing else F.lit(True)
+            return due.select(
+                "*", F.lit("TQOB").alias("boardid"), F.current_timestamp().alias("fetched_at"),
+                F.when(good, 200).otherwise(503).alias("status"),
+                F.lit('{"history": {"columns": ["SECID"], "data": []}}').alias("body"), F.lit(None).cast("string").alias("error"),
+            )
+
+        return fetch
+
+    with pytest.raises(ConnectionError):
+        fetch_missing(spark, requests, store, answer(2, set()), block_requests=10)
+    done = set().union(*asked)
+    assert 0 < len(done) < 40
+    assert {r.pos for r in read_parquet(spark, store, "hist_responses").collect()} == done
+
+    failing = {min(set(range(40)) - done)}
+    asked.clear()
+    assert fetch_missing(spark, requests, store, answer(99, failing), block_requests=10) == 40 - len(done)
+    assert set().union(*asked) == set(range(40)) - done
+    asked.clear()
+    assert fetch_missing(spark, requests, store, answer(99, set()), block_requests=10) == 1
+    assert asked == [failing]
+    assert fetch_missing(spark, requests, store, answer(0, set())) == 0
+
+
+def test_fetch_missing_through_a_transport(spark):
+    ids = spark.createDataFrame(
+        [(1, 0, "A", DAY), (1, 1, "B", DAY)], "list_id bigint, pos int, secid string, load_date date"
+    )
+    store = f"{fresh_dir(spark, 'test-transport')}/hist"
+    fetch = functools.partial(http.fetch_responses, transport_factory=make_transport)
+    requests = listing.history_requests(ids)
+    assert [fetch_missing(spark, requests, store, fetch) for _ in range(2)] == [2, 1]
+    attempts = read_parquet(spark, store, "hist_responses").groupBy("secid").count().collect()
+    assert dict(map(tuple, attempts)) == {"A": 1, "B": 2}
