@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,18 +39,33 @@ SITE_RULES = (
     SiteRule("org/fr/", "allow"),
 )
 
-#: Kinds of site that a text corpus leaves out, by the words their host names carry.
-PATTERN_RULES = tuple(
-    PatternRule(rf"://[^/?#]*\b{'-'.join(words)}\b", words)
-    for words in (
-        ("casino", "win"),
-        ("free", "bets"),
-        ("cheap", "pills"),
-        ("spam", "farm"),
-        ("ads", "track"),
-        ("adult", "x"),
+#: What tells the sites and pages that a text corpus leaves out: single words and phrases in
+#: host names, and phrases in paths.
+HOST_WORDS = (
+    "adult escort escorts hentai milf nude nudes porn porno sex xxx "
+    "baccarat bets betting bingo blackjack bookmaker casino casinos gambling jackpot poker roulette slots "
+    "cialis levitra pharmacy pills viagra xanax "
+    "adserver adservice adsystem doubleclick popunder spam "
+    "crack cracked keygen torrent torrents warez"
+).split()
+HOST_PHRASES = ("ads track", "ad click", "click track", "payday loans", "free followers", "replica watches", "live cams")
+PATH_PHRASES = ("wp admin", "wp login", "add to cart", "cgi bin", "forgot password", "reset password")
+
+
+def pattern_rules(
+    host_words: Iterable[str] = (), host_phrases: Iterable[str] = (), path_phrases: Iterable[str] = ()
+) -> tuple[PatternRule, ...]:
+    """Rules for whole words, apart from each other by anything but letters and digits."""
+    edge, gap = r"(?<![a-z0-9]){}(?![a-z0-9])", "[^a-z0-9/?#]+"
+    places = [(r"://[^/?#]*", (*host_words, *host_phrases)), (r"://[^/?#]*/[^?#]*", path_phrases)]
+    return tuple(
+        PatternRule(start + edge.format(gap.join(phrase.split())), tuple(phrase.split()))
+        for start, phrases in places
+        for phrase in phrases
     )
-)
+
+
+PATTERN_RULES = pattern_rules(HOST_WORDS, HOST_PHRASES, PATH_PHRASES)
 
 JUDGED = "page_id long, host string, path string, rule string, pattern string, verdict string"
 
@@ -73,7 +88,7 @@ def token_counts(urls: DataFrame, tokens: set[str]) -> dict[str, int]:
 def judge_urls(
     pages: DataFrame,
     site_rules: tuple[SiteRule, ...] = SITE_RULES,
-    pattern_rules: tuple[PatternRule, ...] = PATTERN_RULES,
+    patterns: tuple[PatternRule, ...] = PATTERN_RULES,
 ) -> DataFrame:
     """A verdict for the URL of every row of ``pages``, which needs ``page_id`` and ``url``.
 
@@ -87,10 +102,10 @@ def judge_urls(
         site, slash, path = rule.site.partition("/")
         sites[site].append((slash + path, rule))
     sites = dict(sites)
-    literals = {token for rule in pattern_rules for token in rule.literals}
+    literals = {token for rule in patterns for token in rule.literals}
     counts = token_counts(pages, literals) if literals else {}
     filed = defaultdict(list)
-    for place, rule in enumerate(pattern_rules):
+    for place, rule in enumerate(patterns):
         rarest = min(rule.literals, key=lambda token: (counts.get(token, 0), token))
         filed[rarest].append((place, rule.expression))
     filed = dict(filed)

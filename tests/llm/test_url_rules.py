@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from bondmart.llm.url_rules import PATTERN_RULES, SITE_RULES, judge_urls, split_url
+from bondmart.llm.url_rules import PATTERN_RULES, SITE_RULES, judge_urls, pattern_rules, split_url
 
 URLS = [
     "https://www.Example.NET/en/1", "http://example.net/de/", "http://a.net", "http://a.net/?x", "http://net/en/",
@@ -50,3 +50,21 @@ def test_hosts_and_paths():
     assert split_url("http://A.b:80/c/d?e#f") == ("a.b:80", "/c/d")
     assert split_url("http://a?b://c/d") == ("a", "")
     assert split_url("a/b") == ("", "")
+
+
+def test_kinds_of_site(spark):
+    """Words count where they stand alone; made-up hosts."""
+    blocked = ["http://best.poker.test/a", "http://my-viagra24.viagra.test", "https://ads.track.test/x?y", "http://a.test/wp-login.php"]
+    allowed = [
+        "http://essex.test/a", "http://news.test/casino-closes", "http://track.test/ads", "http://scunthorpe.test/?q=porn",
+        "http://track-ads.test/", "http://a.test/login", "http://a.test/x?to=wp-login", "http://user.test/#/wp-login",
+    ]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(pages).collect()}
+    assert [verdicts[i] for i in range(len(verdicts))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
+def test_own_patterns(spark):
+    pages = spark.createDataFrame([(1, "http://a.test/old/b"), (2, "http://b.old.test/")], "page_id long, url string")
+    found = judge_urls(pages, (), pattern_rules(host_words=["old"])).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "allow", 2: "block"}
