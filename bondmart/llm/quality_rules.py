@@ -16,7 +16,10 @@ SYMBOLS = r"[#*$%&|<>]+"
 
 
 class Rule(NamedTuple):
-    """A text keeps the rule if ``low <= measure <= high``; None leaves a side open."""
+    """A text keeps the rule if ``low <= measure <= high``; None leaves a side open.
+
+    A null measure breaks no rule.
+    """
 
     measure: str
     low: float | None
@@ -33,22 +36,36 @@ RULES = (
     Rule("repeated_word_share", None, 0.5),
 )
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a and are as at be by for from have in is it of on or that the this to was with you "
-    "auf das dem den der des die ein eine für im ist mit nicht sich und von zu "
-    "au avec ce dans de des du elle en est et il la le les pour que qui sur un une "
-    "con del el las lo los no para por se su una y"
-).split()
+#: Frequent function words of languages written in Latin letters, by language code.
+STOP_WORDS = {
+    "de": "auf das dem den der des die ein eine für im ist mit nicht sich und von zu",
+    "en": "a and are as at be by for from have in is it of on or that the this to was with you",
+    "es": "con de del el en la las lo los no para por que se su un una y",
+    "fr": "au avec ce dans de des du elle en est et il la le les pour que qui sur un une",
+    "it": "che con da del della di e gli i il in la le nel non per si sono un una",
+    "nl": "aan dat de een en het in is met niet op te van voor zijn",
+    "pl": "do i jest na nie o od po się to w z za że",
+    "pt": "as com da de do e em na no não o os para por que se um uma",
+    "sv": "att av den det en ett för i inte med och om på som till är",
+}
+#: Letters of other scripts and other languages' texts say nothing about these words.
+FOREIGN_LETTERS = r"[\p{L}&&[^\p{IsLatin}]]"
+
+
+def has_known_stop_words(text: Column, lang: Column) -> Column:
+    """Whether STOP_WORDS covers the text: by its language or, without one, by Latin letters only."""
+    return F.coalesce(F.lower(lang).isin(list(STOP_WORDS)), ~text.rlike(FOREIGN_LETTERS))
 
 
-def measures(text: Column) -> list[dict[str, Column]]:
+def measures(text: Column, lang: Column) -> list[dict[str, Column]]:
     """Columns to add to a table in turn; each step uses those before it.
 
     A word is a run without white space, a line counts if it has a word. Repeated words are
     those in any three-word window that the text holds twice or more: windows are sorted,
     equal neighbours give the places, and each place covers three words but for overlaps.
+    The share of stop words is null for texts whose stop words are not known.
     """
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
     words, lines, places = F.col("words"), F.col("lines"), F.col("places")
     n_words = F.col("n_words")
 
@@ -81,7 +98,7 @@ def measures(text: Column) -> list[dict[str, Column]]:
             "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
             "n_lines": F.size(lines),
             "n_upper": F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", "")),
-            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))),
             "windows": F.sort_array(
                 F.filter(
                     F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("place"))),
@@ -95,7 +112,7 @@ def measures(text: Column) -> list[dict[str, Column]]:
             "mean_word_chars": share(F.col("word_chars")),
             "symbols_per_word": share(F.col("n_symbols")),
             "upper_share": F.when(F.col("word_chars") > 0, F.col("n_upper") / F.col("word_chars")).otherwise(0.0),
-            "stop_word_share": share(F.col("n_stop_words")),
+            "stop_word_share": F.when(has_known_stop_words(text, lang), share(F.col("n_stop_words"))),
             "repeated_line_share": F.when(F.col("n_lines") > 0, F.col("n_dup_lines") / F.col("n_lines")).otherwise(0.0),
             "repeated_word_share": share(F.col("n_repeat_words")),
         },
@@ -117,12 +134,13 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     """One row for each row of ``docs``: counts, the rules it breaks, and whether it is kept.
 
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, broken,
-    kept); ``docs`` needs ``doc_id`` and ``text``, other columns are ignored. A null or empty
-    text has no words and so breaks the length rule. Repeated rows are judged alike, null ids
-    stay null, an empty table gives no rows.
+    kept); ``docs`` needs ``doc_id`` and ``text``, and may give each text's language code in
+    ``lang``; other columns are ignored. A null or empty text has no words and so breaks the
+    length rule. Repeated rows are judged alike, null ids stay null, an empty table gives no rows.
     """
-    judged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    for columns in measures(F.col("text")):
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    judged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"))
+    for columns in measures(F.col("text"), F.col("lang")):
         judged = judged.withColumns(columns)
     return judged.withColumn("broken", compile_rules(rules)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

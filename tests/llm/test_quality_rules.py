@@ -38,5 +38,19 @@ def test_rules_name_what_is_broken(spark):
     assert "n_words" in broken[3]
 
 
+def test_stop_words_count_only_where_they_are_known(spark):
+    """Texts made up of words that no list holds, in languages with and without a list."""
+    russian, finnish = (" ".join(word + ending for word in words for ending in endings) for words, endings in (
+        ("книга город вечер письмо дорога зима лето река сад дом".split(), "абвгде"),
+        ("talo kaupunki ilta kirje tie talvi joki puutarha kirja metsä".split(), "ijklmn"),
+    ))
+    italian = "il libro della casa che non si trova in una via di una città e " + " ".join(f"parola{i} di" for i in range(30))
+    rows = [(1, russian, None), (2, finnish, "fi"), (3, finnish, "en"), (4, italian, None), (5, russian, "en"), (6, finnish, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    broken = {r.doc_id for r in judge_quality(docs).collect() if "stop_word_share" in r.broken}
+    assert broken == {3, 5, 6}
+    assert {r.doc_id for r in judge_quality(docs.drop("lang")).collect() if "stop_word_share" in r.broken} == {2, 3, 6}
+
+
 def test_no_documents(empty):
     assert judge_quality(empty).count() == 0
