@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 from bondmart.llm import jaccard
 from bondmart.llm.components import connected_components
+from bondmart.llm.storage import checkpoint_folder
 from tests.llm.conftest import SCHEMA, edited, prose
 
 
@@ -56,6 +58,19 @@ def test_near_copies_that_repeat_an_id(spark):
     ]
 
 
+def test_little_is_stored_beside_the_texts(spark):
+    """Intermediate tables hold a row for each document, not its n-grams."""
+    texts = [prose(i, 400) for i in range(500)]
+    folder = Path(checkpoint_folder(spark).removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(p.stat().st_size for p in folder.rglob("part-*"))
+
+    before = stored()
+    assert jaccard.near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).count() == 500
+    assert stored() - before < 0.1 * sum(map(len, texts))
+
+
 def test_components(spark):
     draw = random.Random(3)
     edges = [(i, i + 1) for i in range(0, 90)] + [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(90)] + [(7, 7)]
