@@ -50,6 +50,22 @@ def test_few_files_and_all_rows(spark, layer):
     assert files(path) == after and not list(Path(work).iterdir())
 
 
+def test_days_are_written_without_sorting(spark, layer, monkeypatch):
+    """Sorting holds a file's rows in memory; a task that writes one day needs none."""
+    path, work, _ = layer
+    write, seen = compaction.overwrite_days, []
+
+    def watched(days, target):
+        held = days.groupBy(F.spark_partition_id()).agg(F.count_distinct("load_date").alias("days"))
+        seen.append((held.agg(F.max("days")).first()[0], spark.conf.get(compaction.OPEN_FILES)))
+        write(days, target)
+
+    before = spark.conf.get(compaction.OPEN_FILES)
+    monkeypatch.setattr(compaction, "overwrite_days", watched)
+    compaction.compact_layer(spark, path, work, TARGET)
+    assert seen == [(1, "1")] and spark.conf.get(compaction.OPEN_FILES) == before
+
+
 @pytest.mark.parametrize("written", [False, True])
 def test_stop_while_days_are_replaced(spark, layer, monkeypatch, written):
     """One day is gone, one has lost a file; the others are old, or one of them is new already."""
