@@ -9,7 +9,7 @@ import pytest
 
 from bondmart.llm import jaccard
 from bondmart.llm.components import connected_components
-from bondmart.llm.storage import checkpoint_folder
+from bondmart.llm.storage import checkpoint_folder, text_hash
 from tests.llm.conftest import SCHEMA, edited, prose
 
 
@@ -71,6 +71,21 @@ def test_little_is_stored_beside_the_texts(spark):
     assert stored() - before < 0.1 * sum(map(len, texts))
 
 
+def test_common_passages_do_not_chain_unlike_texts(spark, monkeypatch):
+    """A group too large for one comparison falls apart, except for texts that may link."""
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 20)
+    passage = prose(1, 50)
+    texts = [f"{prose(i, 70)} {passage}" for i in range(100, 160)]
+    texts.append(edited(texts[0], [5]))
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").withColumn("text_hash", text_hash())
+    samples = jaccard.gram_sets(docs, 5, 80)
+    groups = connected_components(jaccard.candidate_edges(samples, samples, 80))
+    assert groups.groupBy("root").count().where("count > 40").count() == 1
+    divided = jaccard.divide_large(docs, samples, groups, 5, 80).join(samples, "node").collect()
+    assert sorted(r.doc_id for r in divided) == [0, 60]
+    assert len({r.root for r in divided}) == 1
+
+
 def test_components(spark):
     draw = random.Random(3)
     edges = [(i, i + 1) for i in range(0, 90)] + [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(90)] + [(7, 7)]
