@@ -85,6 +85,17 @@ def test_equals_alignment_by_bytes(spark, folder, monkeypatch, frequent):
     assert [tuple(r)[1:] for r in found] == aligned_by_bytes(texts, folder)
 
 
+def test_windows_of_a_text_are_aligned_together(folder, monkeypatch):
+    """One step for all new windows of a text, none for those seen before."""
+    both = token_alignment.TwoTokenizers(folder)
+    windows, steps = token_alignment.Windows(both), []
+    align = windows.align
+    monkeypatch.setattr(windows, "align", lambda new: (steps.append(len(new)), align(new)))
+    first = windows.divide(both.encode("misaligned tokenizers and misaligned words"))
+    assert windows.divide(both.encode("words and tokenizers")) == [first[4], first[2], first[1]]
+    assert steps == [4]
+
+
 def test_odd_rows(odd, empty, folder):
     found = align_tokens(odd, folder).collect()
     assert sorted(str(r["doc_id"]) for r in found) == sorted(str(r["doc_id"]) for r in odd.collect())
