Response decoding: parse each body and convert each number once

Symptom: responses_stream_land spent most of its CPU on judging decoded entries, about 3870 CPU seconds per GB of input.
Evidence: Parsing and number conversion stood in conditional branches, where Spark shares no repeated work: a body was parsed up to three times, and the number test became one method of 32 kB, which the JVM never compiles.
Fix: Leave out the bodies of failed responses before parsing, not after, and test the numbers in the first condition. The reasons for rejects keep their order.
Effect: at 1 GB of input CPU 637 -> 346 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 2705 -> 997 s, shuffle 3.05 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 137 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 596 -> 331 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -31,8 +31,9 @@ def judged_responses(responses: DataFrame) -> DataFrame:
         .when((status < 200) | (status > 299), F.lit("http_status"))
         .when(F.col("document").isNull(), F.lit("invalid_json"))
     )
-    document = F.when(status.between(200, 299), table_block(F.col("body"), "history"))
-    # The parsed document is a column of its own, so that the body is not parsed for each use.
+    # Other bodies are left out here and not around the parsed document: Spark parses a body once for
+    # all its uses only where none depends on a condition. It is a column of its own for the same reason.
+    document = table_block(F.when(status.between(200, 299), F.col("body")), "history")
     return responses.withColumn("document", document).withColumns({
         "reason": reason,
         "columns": F.col("document.history.columns"),
@@ -163,10 +164,10 @@ def judged_entries(responses: DataFrame) -> DataFrame:
     )
     fits = F.size("row") == F.coalesce(F.size("columns"), F.lit(0))
     kept = (F.col("row_pos").isNull() & F.col("rejected").isNotNull()) | (F.size("row") > 0)
-    return entries.where(kept).select(
-        *ACCEPTED_COLUMNS, "columns", "row_pos", "row",
-        F.coalesce("rejected", F.when(~fits, F.lit("row_length")).when(unfit_number(), F.lit("unfit_number"))).alias("reason"),
-    )
+    # The numbers are tested first, as Spark converts each once only outside the later branches.
+    unfit = unfit_number() & F.col("rejected").isNull() & fits
+    reason = F.when(unfit, F.lit("unfit_number")).otherwise(F.coalesce("rejected", F.when(~fits, F.lit("row_length"))))
+    return entries.where(kept).select(*ACCEPTED_COLUMNS, "columns", "row_pos", "row", reason.alias("reason"))
 
 
 def secid_attach(responses: DataFrame) -> DataFrame:

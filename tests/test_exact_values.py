@@ -6,6 +6,7 @@ All bodies and quotes here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -71,6 +72,27 @@ def test_numbers_that_do_not_fit_are_rejected(spark):
     assert [r["reason"] for r in judged] == ["unfit_number"] * 4 + [None]
 
 
+def test_the_first_reason_counts(spark):
+    """A response's own reason comes before those of its entries, and a wrong length before an unfit number."""
+    row = history_response(spark, "[1.23456789, 1], [1.23456789, 1, null, 0], [], null, [1, 1, null, 0]").first()
+    statuses = [200, 404, None]
+    odd = [(1, 0, "A", "TQOB", row["load_date"], "u", row["fetched_at"], 200, body, None, 1) for body in (None, "", '{"history": 1}', "{}")]
+    hist = spark.createDataFrame([row.asDict() | {"status": status} for status in statuses], HIST_RESPONSES_SCHEMA)
+    judged = responses.judged_entries(hist.union(spark.createDataFrame(odd, HIST_RESPONSES_SCHEMA))).collect()
+    assert sorted(((r["row_pos"], r["reason"]) for r in judged), key=str) == [
+        (0, "row_length"), (1, "unfit_number"), (4, None),
+        (None, "http_status"), (None, "invalid_json"), (None, "invalid_json"), (None, "transport"),
+    ]
+
+
+def test_entries_are_judged_by_compiled_code(spark, tmp_path, capsys):
+    """The JVM never compiles a method of more than 8000 bytes, which then takes many times as long."""
+    history_response(spark, "[1, 1, null, 0]").write.parquet(str(tmp_path / "hist"))
+    responses.judged_entries(spark.read.parquet(str(tmp_path / "hist"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_unfit_numbers_reach_the_rejects_of_a_day(spark, tmp_path):
     day = dt.date(2024, 7, 1)
     listed = '{"securities": {"columns": ["N", "SECID"], "data": [[1.10, "A"], [12345678.9, 7]]}}'
