@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondmart.functions.columns import in_days, resolve_processing_date
+from bondmart.functions.columns import in_days, resolve_processing_date, strict_date
 from bondmart.operators import conform, listing, marts, quality, repair
 from bondmart.plans import ingest
 from bondmart.schema import DATED_DIM_SCHEMA, DIM_COLUMNS, ODS_SCHEMA
@@ -88,7 +88,7 @@ def _dates(df: DataFrame, column: str) -> list[dt.date]:
 
 
 def _trade_days(rows: DataFrame) -> dict[dt.date, set[dt.date]]:
-    """The trading days of each load date of operational rows."""
+    """The trading days of each load date that has rows, also where none of them has a trading day."""
     per_day = rows.groupBy("trade_session_date").agg(F.collect_set("tradedate"))
     return {r[0]: set(r[1]) for r in per_day.collect()}
 
@@ -126,21 +126,21 @@ def replace_days(spark: SparkSession, wh: Warehouse, days) -> LoadReport:
     if not wanted:
         return LoadReport()
     raw = read_raw(spark, wh).where(in_days("load_date", wanted))
-    landed = _dates(raw, "load_date")
+    dated = raw.select(F.col("load_date").alias("trade_session_date"), strict_date("TRADEDATE").alias("tradedate"))
+    added, removed = _trade_days(dated), {}
+    landed = sorted(added)
     empty = [d for d in wanted if d not in landed]
     for d in empty:
         log.info("no raw rows for %s; nothing loaded", d)
     if not landed:
         return LoadReport(empty_days=empty)
-    rows = conform.ods_conform(raw)
-    added, removed = _trade_days(rows), {}
     if exists(spark, wh.ods):
         removed = _trade_days(ods.read_ods(spark, wh.ods).where(in_days("trade_session_date", landed)))
     fact_days = set().union(*added.values(), *removed.values())
     touched.note(spark, wh.touched_days, fact_days)
-    written = ods.replace_days(rows, wh.ods)
+    written = ods.replace_days(conform.ods_conform(raw), wh.ods)
     for d in landed:
-        if d not in added:
+        if not added[d]:
             clear_day(spark, wh.ods, "trade_session_date", d, ODS_SCHEMA)
     return LoadReport(rows=written.rows, empty_days=empty, fact_days=sorted(fact_days))
 
@@ -173,8 +173,12 @@ def upsert_dimension(spark: SparkSession, wh: Warehouse) -> str:
     Of the operational table only load dates that changed since the last upsert are read.
     """
     current = dimension.read_current(spark, wh.dim)
-    new = marts.dim_upsert(current, day_values(spark, wh.ods, wh.bond_versions, DIM_COLUMNS))
-    return dimension.commit(spark, new, wh.dim)
+    # Both the ids to replace and the new rows come from these, of which there is one for each bond version.
+    versions = marts.dim_bond(day_values(spark, wh.ods, wh.bond_versions, DIM_COLUMNS)).persist()
+    try:
+        return dimension.commit(spark, marts.dim_upsert(current, versions), wh.dim)
+    finally:
+        versions.unpersist()
 
 
 def update_dated_dimension(spark: SparkSession, raw: DataFrame, dim_root: str) -> str:

@@ -43,7 +43,9 @@ def day_values(spark: SparkSession, ods_path: str, store: str, columns: list[str
     stored first, all in one job. Only dates and checksums reach the driver.
     """
     ods = read_ods(spark, ods_path)
-    days = spark.createDataFrame(list(_checksums(ods).items()), f"{DAY} date, files string")
+    # One row for each load date. Spark does not know the size of such a table, and would shuffle all
+    # stored values to join it.
+    days = F.broadcast(spark.createDataFrame(list(_checksums(ods).items()), f"{DAY} date, files string"))
     schema = StructType([ODS_SCHEMA[name] for name in columns]).add("files", "string").add(ODS_SCHEMA[DAY])
 
     def stored() -> DataFrame:
@@ -58,7 +60,7 @@ def day_values(spark: SparkSession, ods_path: str, store: str, columns: list[str
         # A row of nulls for each date says that it was read, even if it holds no rows.
         read = days.where(in_days(DAY, changed)).select(*[F.lit(None).cast(schema[c].dataType).alias(c) for c in columns], DAY)
         (
-            found.unionByName(read).join(F.broadcast(days), DAY)
+            found.unionByName(read).join(days, DAY)
             .select(*schema.fieldNames()).hint("rebalance", DAY)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(store)
         )

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmart.operators import marts
 from bondmart.plans import load
-from bondmart.schema import ODS_SCHEMA
+from bondmart.schema import DIM_COLUMNS, ODS_SCHEMA
 from bondmart.sinks import dimension, fact, ods
+from bondmart.sinks.day_values import day_values
 from bondmart.sinks.storage import clear_day
 from bondmart.sources.tables import read_table
 
@@ -64,6 +66,34 @@ def test_upsert_reads_only_changed_dates(spark, warehouse):
     assert any(r["shortname"] == "renamed" for r in found)
 
 
+def test_stored_values_are_not_shuffled_to_tell_which_are_current(spark, warehouse):
+    wh, _ = warehouse
+    values = day_values(spark, wh.ods, wh.trading_days, ["tradedate"])
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    wanted = ods.read_ods(spark, wh.ods).select("trade_session_date", "tradedate").distinct()
+    assert bag(values.collect()) == bag(wanted.collect())
+
+
+def test_upsert_reads_stored_attributes_once(spark, warehouse, monkeypatch):
+    wh, _ = warehouse
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(*of) -> DataFrame:
+        values = day_values(*of)
+
+        def passed(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return values.mapInArrow(passed, values.schema)
+
+    monkeypatch.setattr(load, "day_values", counted)
+    load.upsert_dimension(spark, wh)
+    assert read.value == day_values(spark, wh.ods, wh.bond_versions, DIM_COLUMNS).count()
+
+
 def test_appended_and_cleared_dates_are_noticed(spark, warehouse):
     wh, days = warehouse
     load.reload_fact_days(spark, wh, days)
